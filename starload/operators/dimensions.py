@@ -74,8 +74,71 @@ def as_listing(table: DataFrame, dim: CodeDimension | DateDimension) -> DataFram
         if isinstance(dim, DateDimension)
         else F.col(dim.value)
     )
+    extra = [c for c in table.columns if c == "is_new"]
     return table.select(
         F.lit(dim.member).alias("dimension"),
         F.col(dim.key).alias("member_key"),
         value.alias("member_value"),
+        *extra,
     )
+
+
+# -- all four dimensions at once ---------------------------------------------
+#
+# A load discovers members of every dimension in one pass per feed: each row
+# contributes (dimension, code, fecha) pairs, exploded and reduced by a single
+# distinct. Codes carry ``code``, dates carry ``fecha``.
+
+MEMBER_SCHEMA = "dimension string, code string, fecha date"
+
+
+def _pair(dimension: str, code=None, fecha=None):
+    return F.struct(
+        F.lit(dimension).alias("dimension"),
+        (code if code is not None else F.lit(None).cast("string")).alias("code"),
+        (fecha if fecha is not None else F.lit(None).cast("date")).alias("fecha"),
+    )
+
+
+def member_candidates(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
+    """Distinct (dimension, code, fecha) members seen in valid, width-cut feed rows:
+    chargeback dates (debit 0 as 1900-01-01) and currencies; payment dates,
+    gateways, methods, and currencies of payments that have a gateway."""
+    from starload.model import DIM_GATEWAY, DIM_METHOD
+
+    cb = chargebacks.select(F.explode(F.array(
+        _pair(DIM_DATE.member, fecha=role_date("payment_date")),
+        _pair(DIM_DATE.member, fecha=role_date("notification_date")),
+        _pair(DIM_DATE.member, fecha=role_date("debit_date", zero_is_sentinel=True)),
+        _pair(DIM_CURRENCY.member, code=F.col("currency_code")),
+    )).alias("m"))
+    p = payments.select(F.explode(F.array(
+        _pair(DIM_DATE.member, fecha=role_date("payment_date")),
+        _pair(DIM_CURRENCY.member, code=F.when(F.col("gateway_code").isNotNull(),
+                                               F.col("currency_code"))),
+        _pair(DIM_GATEWAY.member, code=F.col("gateway_code")),
+        _pair(DIM_METHOD.member, code=F.col("payment_method")),
+    )).alias("m"))
+    return (
+        cb.unionByName(p)
+        .select("m.dimension", "m.code", "m.fecha")
+        .where(F.col("code").isNotNull() | F.col("fecha").isNotNull())
+        .distinct()
+    )
+
+
+def existing_members(tables: dict[str, DataFrame]) -> DataFrame:
+    """(dimension, key, code, fecha) of the existing members of each dimension table."""
+    from starload.model import DIMENSIONS_BY_MEMBER
+
+    out = None
+    for member, t in tables.items():
+        dim = DIMENSIONS_BY_MEMBER[member]
+        if isinstance(dim, DateDimension):
+            part = t.select(F.lit(member).alias("dimension"), F.col(dim.key).alias("key"),
+                            F.lit(None).cast("string").alias("code"), F.col(dim.value).alias("fecha"))
+        else:
+            part = t.select(F.lit(member).alias("dimension"), F.col(dim.key).alias("key"),
+                            F.col(dim.value).alias("code"), F.lit(None).cast("date").alias("fecha"))
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -13,27 +13,35 @@ from pyspark.sql import functions as F
 
 from starload.functions import literal_key, role_date
 from starload.model import DIM_DATE, FACT_CHARGEBACKS, FACT_PAYMENTS, CodeDimension, FactSpec
-from starload.operators.joins import key_lookup, maybe_broadcast
+from starload.operators.joins import key_lookup
 
 LINEAGE_COLUMNS = ("file_name",)
 
 
 class Lookups:
-    """Value → key tables for each dimension, each broadcast when proven small."""
+    """Value → key tables for each dimension, from a (dimension, key, code, fecha)
+    listing of all members. The listing is counted once; when it is proven small
+    every lookup is broadcast, otherwise Spark chooses the join."""
 
-    def __init__(self, date_table: DataFrame, code_tables: dict[str, DataFrame]):
-        self.date = maybe_broadcast(key_lookup(date_table, DIM_DATE.value, DIM_DATE.key))
-        self.codes = {
-            member: maybe_broadcast(key_lookup(t, *_value_key(member)))
-            for member, t in code_tables.items()
-        }
+    def __init__(self, members: DataFrame):
+        from starload.model import CODE_DIMENSIONS
+        from starload.operators.joins import MAX_BROADCAST_ROWS
 
+        small = members.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
 
-def _value_key(member: str) -> tuple[str, str]:
-    from starload.model import DIMENSIONS_BY_MEMBER
+        def ship(df: DataFrame) -> DataFrame:
+            return F.broadcast(df) if small else df
 
-    dim = DIMENSIONS_BY_MEMBER[member]
-    return dim.value, dim.key
+        dates = members.where(F.col("dimension") == DIM_DATE.member).select(
+            F.col("key").alias(DIM_DATE.key), F.col("fecha").alias(DIM_DATE.value)
+        )
+        self.date = ship(key_lookup(dates, DIM_DATE.value, DIM_DATE.key))
+        self.codes = {}
+        for dim in CODE_DIMENSIONS:
+            t = members.where(F.col("dimension") == dim.member).select(
+                F.col("key").alias(dim.key), F.col("code").alias(dim.value)
+            )
+            self.codes[dim.member] = ship(key_lookup(t, dim.value, dim.key))
 
 
 def _date_key(df: DataFrame, lookups: Lookups, src: str, out: str, how: str,

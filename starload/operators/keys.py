@@ -107,3 +107,71 @@ def new_member_keys(
     numbered = dense_keys(others, [value], key, base=base).select(value, key)
     out = numbered if known is None else known.unionByName(numbered)
     return out
+
+
+# Largest set of new members numbered by a window within each dimension; beyond
+# it (never reached by calendar dates or code lists) numbering is distributed.
+MAX_WINDOW_MEMBERS = 1_000_000
+
+
+def assign_member_keys(candidates: DataFrame, existing: DataFrame,
+                       reserved: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Keys for the candidate members of several dimensions at once.
+
+    ``candidates`` is (dimension, code, fecha); ``existing`` is (dimension, key, code,
+    fecha). Returns (dimension, key, code, fecha) of the new members only: known
+    codes take their reserved key when no existing member holds it, the rest are
+    numbered per dimension in value order above the existing keys and the reserved
+    range. Existing keys never change and no value is repeated.
+    """
+    from starload.operators.joins import maybe_broadcast
+
+    spark = candidates.sparkSession
+    same = (
+        (F.col("c.dimension") == F.col("e.dimension"))
+        & F.col("c.code").eqNullSafe(F.col("e.code"))
+        & F.col("c.fecha").eqNullSafe(F.col("e.fecha"))
+    )
+    ex = maybe_broadcast(existing.where(F.col("code").isNotNull() | F.col("fecha").isNotNull()))
+    new = candidates.alias("c").join(ex.alias("e"), same, "left_anti")
+
+    codes = spark.createDataFrame(
+        [(d, c, i) for d, cs in reserved.items() for i, c in enumerate(cs, start=1)],
+        "dimension string, code string, rk long",
+    )
+    taken = existing.select("dimension", F.col("key").alias("rk")).where(F.col("rk").isNotNull())
+    free = codes.join(taken, ["dimension", "rk"], "left_anti")
+    new = new.join(F.broadcast(free), ["dimension", "code"], "left")
+    known = new.where(F.col("rk").isNotNull()).select(
+        "dimension", F.col("rk").alias("key"), "code", "fecha"
+    )
+    others = new.where(F.col("rk").isNull()).select("dimension", "code", "fecha")
+
+    floors = [(d, len(cs)) for d, cs in reserved.items()]
+    floor_df = spark.createDataFrame(floors, "dimension string, floor long")
+    bases = (
+        existing.groupBy("dimension").agg(F.max("key").alias("high"))
+        .join(F.broadcast(floor_df), "dimension", "full_outer")
+        .select("dimension", F.greatest(F.coalesce("high", F.lit(0)),
+                                        F.coalesce("floor", F.lit(0))).alias("base"))
+    )
+    n_others = others.count()
+    if n_others <= MAX_WINDOW_MEMBERS:
+        w = Window.partitionBy("dimension").orderBy(
+            F.col("code").asc_nulls_first(), F.col("fecha").asc_nulls_first()
+        )
+        numbered = others.withColumn("_rn", F.row_number().over(w))
+        numbered = numbered.join(F.broadcast(bases), "dimension", "left").select(
+            "dimension",
+            (F.coalesce("base", F.lit(0)) + F.col("_rn")).cast("long").alias("key"),
+            "code", "fecha",
+        )
+    else:
+        numbered = None
+        for (d,) in others.select("dimension").distinct().collect():
+            b = bases.where(F.col("dimension") == d).first()
+            part = dense_keys(others.where(F.col("dimension") == d), ["code", "fecha"], "key",
+                              base=int(b["base"]) if b and b["base"] is not None else 0)
+            part = part.select("dimension", "key", "code", "fecha")
+            numbered = part if numbered is None else numbered.unionByName(part)
+    return known.unionByName(numbered)

@@ -171,4 +171,6 @@ def check_foreign_keys(payments: DataFrame, members: DataFrame) -> DataFrame:
         .select(F.col("dimension").alias("constraint_name"), F.col("member_key").alias("key_value"))
         .distinct()
     )
-    return exploded.join(maybe_broadcast(known), ["constraint_name", "key_value"], "left_anti")
+    return exploded.join(
+        maybe_broadcast(known), ["constraint_name", "key_value"], "left_anti"
+    ).select("payment_id", "file_name", "constraint_name", "key_value")

@@ -19,7 +19,6 @@ from starload.functions import sentinel_default
 from starload.model import (
     CHARGEBACKS,
     CODE_DIMENSIONS,
-    DIM_CURRENCY,
     DIM_DATE,
     FACT_CHARGEBACKS,
     FACT_PAYMENTS,
@@ -27,14 +26,9 @@ from starload.model import (
     STAR_TABLES,
     FeedSpec,
 )
-from starload.operators.dimensions import (
-    code_candidates,
-    currency_candidates,
-    date_candidates,
-    with_date_parts,
-)
+from starload.operators.dimensions import existing_members, member_candidates, with_date_parts
 from starload.operators.facts import Lookups, chargeback_fact_rows, key_order, payment_fact_rows
-from starload.operators.keys import dense_keys, new_member_keys
+from starload.operators.keys import assign_member_keys, dense_keys
 from starload.operators.quality import VIOLATIONS, cut_widths, flag, is_valid
 from starload.plans.warehouse import AMOUNT, Warehouse
 
@@ -201,32 +195,22 @@ def load_batch(
         tables["rejects"] = _write_observed(wh, "rejects", rejects, batch_id, attempt, True)
 
     with timer.stage("load"):
-        date_table = wh.read(DIM_DATE.table)
-        new_dates = new_member_keys(
-            date_candidates(vp, vc), date_table, DIM_DATE.value, DIM_DATE.key
-        )
-        tables[DIM_DATE.table] = _write_observed(
-            wh, DIM_DATE.table, with_date_parts(new_dates), batch_id, attempt, False
-        )
-        code_tables = {}
-        for dim in CODE_DIMENSIONS:
-            existing = wh.read(dim.table)
-            cands = (
-                currency_candidates(vp, vc) if dim is DIM_CURRENCY else code_candidates(vp, dim)
-            )
-            new = new_member_keys(cands, existing, dim.value, dim.key, dim.reserved)
-            tables[dim.table] = _write_observed(wh, dim.table, new, batch_id, attempt, False)
-            code_tables[dim.member] = existing.select(dim.key, dim.value).unionByName(
-                wh.read_all(dim.table)
-                .where((F.col("batch_id") == batch_id) & (F.col("attempt") == attempt))
-                .select(dim.key, dim.value)
-            )
-        all_dates = date_table.select(DIM_DATE.key, DIM_DATE.value).unionByName(
-            wh.read_all(DIM_DATE.table)
-            .where((F.col("batch_id") == batch_id) & (F.col("attempt") == attempt))
-            .select(DIM_DATE.key, DIM_DATE.value)
-        )
-        lookups = Lookups(all_dates, code_tables)
+        specs = {DIM_DATE.member: DIM_DATE, **{d.member: d for d in CODE_DIMENSIONS}}
+        existing = existing_members({m: wh.read(d.table) for m, d in specs.items()})
+        existing = existing.checkpoint(eager=True)
+        new = assign_member_keys(
+            member_candidates(vp, vc), existing, {d.member: d.reserved for d in CODE_DIMENSIONS}
+        ).checkpoint(eager=True)
+        for member, dim in specs.items():
+            rows = new.where(F.col("dimension") == member)
+            if dim is DIM_DATE:
+                rows = with_date_parts(
+                    rows.select(F.col("key").alias(dim.key), F.col("fecha").alias(dim.value))
+                )
+            else:
+                rows = rows.select(F.col("key").alias(dim.key), F.col("code").alias(dim.value))
+            tables[dim.table] = _write_observed(wh, dim.table, rows, batch_id, attempt, False)
+        lookups = Lookups(existing.unionByName(new))
 
         dated_p = vp.where(F.col("payment_date").isNotNull())
         dated_c = vc.where(F.col("payment_date").isNotNull())
