@@ -460,3 +460,55 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     from starload.plans import feed_reports
 
     return feed_reports.approx_amount_quantiles(read_feeds(spark, tables_dir)[0])
+
+
+# -- raw feed lines -------------------------------------------------------------
+
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _table(spark, tables_dir, "feed_lines").select("path", "line_no", "line", "arrived_at")
+
+
+def csv_delimited_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starload.sources import lines
+
+    return lines.delimited(_lines(spark, tables_dir)).select(
+        "path", "line_no", "arrived_at", "n_fields", "fields"
+    )
+
+
+def csv_typed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed payment rows from the payment lines; refused lines go to a quarantine table."""
+    from starload.plans.warehouse import Warehouse as _W
+    from starload.sources import lines
+
+    raw = _lines(spark, tables_dir)
+    wh = _W(spark, new_work_dir(spark, "typed"))
+    wh.write("bad_lines", lines.bad_lines(raw), 1, wh.new_attempt())
+    return lines.typed_payments(raw)
+
+
+def field_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starload.sources import lines
+
+    return lines.field_count_violations(_lines(spark, tables_dir))
+
+
+def bad_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refused lines written to the quarantine table of bad lines, read back."""
+    from pyspark.sql import functions as F
+
+    from starload.sources import lines
+
+    wh = Warehouse(spark, new_work_dir(spark, "badlines"))
+    attempt = wh.new_attempt()
+    wh.write("bad_lines", lines.bad_lines(_lines(spark, tables_dir)), 1, attempt)
+    return wh.read_all("bad_lines").where(F.col("attempt") == attempt).select(
+        "path", "line_no", "arrived_at", "feed", "reason", "line"
+    )
+
+
+def per_file_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starload.sources import lines
+
+    return lines.inferred_types(_lines(spark, tables_dir))
