@@ -107,6 +107,11 @@ def file_audit(flagged: DataFrame, feed: FeedSpec) -> DataFrame:
     )
 
 
+def consumed_rows(consumed: DataFrame) -> DataFrame:
+    """Audit rows naming the source files a batch took."""
+    return consumed.select(F.lit("consumed").alias("kind"), "feed", "name")
+
+
 class _Timer:
     def __init__(self):
         self.seconds: dict[str, float] = {}
@@ -143,6 +148,7 @@ def load_batch(
     *,
     on_violation: str = "fail",
     key_mode: str = "lookup",
+    consumed: DataFrame | None = None,
 ) -> BatchResult:
     """Load one batch of both feeds into the warehouse.
 
@@ -151,7 +157,8 @@ def load_batch(
     is ``"fail"`` (raise before any star write) or ``"quarantine"`` (divert the
     rows that break a rule and load the rest). ``key_mode`` ``"lookup"`` joins
     the dimensions; ``"static"`` gives payments the literal code-list keys.
-    A batch already committed is skipped.
+    A batch already committed is skipped. ``consumed`` lists (feed, name) of the
+    source files the batch took; it is committed with the batch.
     """
     if on_violation not in ("fail", "quarantine"):
         raise ValueError(f"on_violation must be 'fail' or 'quarantine', not {on_violation!r}")
@@ -234,6 +241,8 @@ def load_batch(
             {"kind": "stage", "name": s, "seconds": float(sec)} for s, sec in timer.seconds.items()
         ]
         files = file_audit(fp, PAYMENTS).unionByName(file_audit(fc, CHARGEBACKS))
+        if consumed is not None:
+            files = files.unionByName(consumed_rows(consumed), allowMissingColumns=True)
         _commit(wh, batch_id, attempt, audit_rows, files)
     return BatchResult(batch_id, attempt, skipped=False, tables=tables, seconds=timer.seconds)
 

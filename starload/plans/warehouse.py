@@ -67,6 +67,13 @@ TABLES: dict[str, T.StructType] = {
     "rejects": REJECTS,
     "bad_lines": BAD_LINES,
     "load_audit": AUDIT,
+    "daily_totals": struct(
+        ("fecha", T.DateType()), ("currency_code", STRING), ("payments", LONG),
+        ("amount_total", AMOUNT),
+    ),
+    "staged_counts": struct(
+        ("feed", STRING), ("arrival_hour", TS), ("files", LONG), ("row_count", LONG),
+    ),
 }
 
 BATCH_COLUMNS = (T.StructField("attempt", STRING), T.StructField("batch_id", LONG))
