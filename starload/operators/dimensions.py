@@ -100,31 +100,47 @@ def _pair(dimension: str, code=None, fecha=None):
     )
 
 
+def _ymd_pair(dimension: str, code=None, ymd=None):
+    return F.struct(
+        F.lit(dimension).alias("dimension"),
+        (code if code is not None else F.lit(None).cast("string")).alias("code"),
+        (ymd if ymd is not None else F.lit(None).cast("long")).alias("ymd"),
+    )
+
+
 def member_candidates(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     """Distinct (dimension, code, fecha) members seen in valid, width-cut feed rows:
     chargeback dates (debit 0 as 1900-01-01) and currencies; payment dates,
-    gateways, methods, and currencies of payments that have a gateway."""
+    gateways, methods, and currencies of payments that have a gateway.
+
+    Dates travel as their yyyyMMdd integers and are parsed after the distinct,
+    once per value rather than once per row.
+    """
+    from starload.functions import parse_int_date, sentinel_default
     from starload.model import DIM_GATEWAY, DIM_METHOD
 
     cb = chargebacks.select(F.explode(F.array(
-        _pair(DIM_DATE.member, fecha=role_date("payment_date")),
-        _pair(DIM_DATE.member, fecha=role_date("notification_date")),
-        _pair(DIM_DATE.member, fecha=role_date("debit_date", zero_is_sentinel=True)),
-        _pair(DIM_CURRENCY.member, code=F.col("currency_code")),
+        _ymd_pair(DIM_DATE.member, ymd=F.col("payment_date")),
+        _ymd_pair(DIM_DATE.member, ymd=F.col("notification_date")),
+        _ymd_pair(DIM_DATE.member, ymd=sentinel_default("debit_date")),
+        _ymd_pair(DIM_CURRENCY.member, code=F.col("currency_code")),
     )).alias("m"))
     p = payments.select(F.explode(F.array(
-        _pair(DIM_DATE.member, fecha=role_date("payment_date")),
-        _pair(DIM_CURRENCY.member, code=F.when(F.col("gateway_code").isNotNull(),
-                                               F.col("currency_code"))),
-        _pair(DIM_GATEWAY.member, code=F.col("gateway_code")),
-        _pair(DIM_METHOD.member, code=F.col("payment_method")),
+        _ymd_pair(DIM_DATE.member, ymd=F.col("payment_date")),
+        _ymd_pair(DIM_CURRENCY.member, code=F.when(F.col("gateway_code").isNotNull(),
+                                                   F.col("currency_code"))),
+        _ymd_pair(DIM_GATEWAY.member, code=F.col("gateway_code")),
+        _ymd_pair(DIM_METHOD.member, code=F.col("payment_method")),
     )).alias("m"))
-    return (
+    distinct = (
         cb.unionByName(p)
-        .select("m.dimension", "m.code", "m.fecha")
-        .where(F.col("code").isNotNull() | F.col("fecha").isNotNull())
+        .select("m.dimension", "m.code", "m.ymd")
+        .where(F.col("code").isNotNull() | F.col("ymd").isNotNull())
         .distinct()
     )
+    return distinct.select(
+        "dimension", "code", parse_int_date("ymd").alias("fecha")
+    ).where(F.col("code").isNotNull() | F.col("fecha").isNotNull())
 
 
 def existing_members(tables: dict[str, DataFrame]) -> DataFrame:

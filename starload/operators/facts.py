@@ -1,7 +1,8 @@
 """Fact rows: feed values swapped for dimension keys by broadcast lookups.
 
-The date key of a fact's own payment date is an inner join (a row whose date
-is not a member is dropped); every other key is a left join, so a code that
+The date key of a fact's own payment date is an inner join on its yyyyMMdd
+integer (a row whose date is not a member is dropped; rows reaching here have
+passed the date rule, so every non-null date names a real day); every other key is a left join, so a code that
 is not a member gives a null key and no row is lost or multiplied (lookups hold
 one key per value). Keys can also be the literal code-list keys.
 """
@@ -11,46 +12,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions import literal_key, role_date
+from starload.functions import literal_key, sentinel_default
 from starload.model import DIM_DATE, FACT_CHARGEBACKS, FACT_PAYMENTS, CodeDimension, FactSpec
-from starload.operators.joins import key_lookup
 
 LINEAGE_COLUMNS = ("file_name",)
 
 
 class Lookups:
     """Value → key tables for each dimension, from a (dimension, key, code, fecha)
-    listing of all members. The listing is counted once; when it is proven small
-    every lookup is broadcast, otherwise Spark chooses the join."""
+    listing of all members.
+
+    One key per value (the smallest where an older loader left several) is
+    computed once and materialised; the result is counted, and when proven small
+    every lookup is broadcast, otherwise Spark chooses the join.
+    """
 
     def __init__(self, members: DataFrame):
         from starload.model import CODE_DIMENSIONS
         from starload.operators.joins import MAX_BROADCAST_ROWS
 
-        small = members.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+        table = (
+            members.where(F.col("code").isNotNull() | F.col("fecha").isNotNull())
+            .groupBy("dimension", "code", "fecha")
+            .agg(F.min("key").alias("key"))
+            .checkpoint(eager=True)
+        )
+        small = table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
 
         def ship(df: DataFrame) -> DataFrame:
             return F.broadcast(df) if small else df
 
-        dates = members.where(F.col("dimension") == DIM_DATE.member).select(
-            F.col("key").alias(DIM_DATE.key), F.col("fecha").alias(DIM_DATE.value)
-        )
-        self.date = ship(key_lookup(dates, DIM_DATE.value, DIM_DATE.key))
+        # dates are looked up by their yyyyMMdd integer, the form the feeds carry
+        self.date = ship(table.where(F.col("dimension") == DIM_DATE.member).select(
+            (F.year("fecha") * 10_000 + F.month("fecha") * 100 + F.dayofmonth("fecha"))
+            .cast("long").alias("_ymd"),
+            F.col("key").alias(DIM_DATE.key),
+        ))
         self.codes = {}
         for dim in CODE_DIMENSIONS:
-            t = members.where(F.col("dimension") == dim.member).select(
-                F.col("key").alias(dim.key), F.col("code").alias(dim.value)
-            )
-            self.codes[dim.member] = ship(key_lookup(t, dim.value, dim.key))
+            self.codes[dim.member] = ship(table.where(F.col("dimension") == dim.member).select(
+                F.col("code").alias(dim.value), F.col("key").alias(dim.key)
+            ))
 
 
 def _date_key(df: DataFrame, lookups: Lookups, src: str, out: str, how: str,
               zero_is_sentinel: bool = False) -> DataFrame:
     tmp = f"_d_{out}"
-    dates = lookups.date.select(
-        F.col(DIM_DATE.value).alias(tmp), F.col(DIM_DATE.key).alias(f"{tmp}_key")
-    )
-    joined = df.withColumn(tmp, role_date(src, zero_is_sentinel)).join(dates, tmp, how)
+    dates = lookups.date.select(F.col("_ymd").alias(tmp), F.col(DIM_DATE.key).alias(f"{tmp}_key"))
+    ymd = sentinel_default(src) if zero_is_sentinel else F.col(src)
+    joined = df.withColumn(tmp, ymd).join(dates, tmp, how)
     return joined.drop(tmp).withColumnRenamed(f"{tmp}_key", out)
 
 

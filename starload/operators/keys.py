@@ -5,8 +5,8 @@ without a single-partition window. Rows are range-partitioned on the order
 columns (plus a tie-breaker that only separates identical rows, so a group of
 copies never lands in one task), sorted within each partition and given a local
 index; the partition sizes, one row per partition, turn into offsets. The
-partitioned, indexed rows are checkpointed once so sizes and indexes come from
-the same materialisation. Keys depend only on row content, never on the input
+partitioned, indexed rows are written once to the shared checkpoint folder so
+sizes and indexes come from the same materialisation. Keys depend only on row content, never on the input
 partitioning; identical rows are interchangeable.
 """
 
@@ -17,8 +17,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.session import ensure_checkpoint_dir
-
 _TIE = "_dk_tie"
 _PART = "_dk_part"
 _LOCAL = "_dk_local"
@@ -32,17 +30,32 @@ def dense_keys(
     base: int = 0,
     partitions: int | None = None,
 ) -> DataFrame:
-    """``df`` with ``key_col`` numbering its rows densely from ``base + 1``."""
+    """``df`` with ``key_col`` numbering its rows densely from ``base + 1``.
+
+    Rows are numbered in order of the first order column, then of two content
+    hashes of all order columns, so equal rows are adjacent and the order is a
+    function of content alone; a tie-breaker only separates identical rows.
+    """
+    from starload.session import new_work_dir
+
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = df.withColumn(_TIE, F.monotonically_increasing_id())
-    order = [*order_cols, _TIE]
+    lead, cols = order_cols[0], list(order_cols)
+    keyed = (
+        df.withColumn("_dk_h1", F.xxhash64(*cols))
+        .withColumn("_dk_h2", F.hash(*cols))
+        .withColumn(_TIE, F.monotonically_increasing_id())
+    )
+    order = [lead, "_dk_h1", "_dk_h2", _TIE]
     ordered = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
     pid = F.spark_partition_id().cast("long")
     local = ordered.withColumn(_PART, pid).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.shiftleft(pid, 33)
-    ).checkpoint(eager=True)
+    )
+    # one materialisation: sizes and local indexes come from the same rows
+    path = new_work_dir(spark, "dense-keys")
+    local.write.parquet(path)
+    local = spark.read.parquet(path)
     sizes = local.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         _PART,
@@ -55,7 +68,7 @@ def dense_keys(
     return (
         local.join(F.broadcast(offsets), _PART)
         .withColumn(key_col, F.lit(base) + F.col(_OFFSET) + F.col(_LOCAL) + F.lit(1))
-        .drop(_TIE, _PART, _LOCAL, _OFFSET)
+        .drop(_TIE, _PART, _LOCAL, _OFFSET, "_dk_h1", "_dk_h2")
     )
 
 
@@ -127,6 +140,7 @@ def assign_member_keys(candidates: DataFrame, existing: DataFrame,
     from starload.operators.joins import maybe_broadcast
 
     spark = candidates.sparkSession
+    candidates = candidates.checkpoint(eager=True)
     same = (
         (F.col("c.dimension") == F.col("e.dimension"))
         & F.col("c.code").eqNullSafe(F.col("e.code"))

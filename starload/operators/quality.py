@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starload.functions import cut_to_width, exceeds_width, literal_key, parse_int_date
 from starload.model import CHARGEBACKS, CODE_DIMENSIONS, FACT_PAYMENTS, PAYMENTS, FeedSpec
 
-VIOLATIONS = "_violations"
+VIOLATIONS = "violations"
 
 
 def _rule(column: str, rule: str) -> Column:

@@ -29,7 +29,7 @@ from starload.model import (
 from starload.operators.dimensions import existing_members, member_candidates, with_date_parts
 from starload.operators.facts import Lookups, chargeback_fact_rows, key_order, payment_fact_rows
 from starload.operators.keys import assign_member_keys, dense_keys
-from starload.operators.quality import VIOLATIONS, cut_widths, flag, is_valid
+from starload.operators.quality import VIOLATIONS, cut_widths, is_valid
 from starload.plans.warehouse import AMOUNT, Warehouse
 
 
@@ -185,7 +185,7 @@ def load_batch(
 
     with timer.stage("transform"):
         stg_c = transform_to_cube(wh, stg_c)
-        fp, fc = flag(stg_p, PAYMENTS), flag(stg_c, CHARGEBACKS)
+        fp, fc = stg_p, stg_c
         bad = quarantine_rows(fp, PAYMENTS).unionByName(quarantine_rows(fc, CHARGEBACKS))
         if on_violation == "fail":
             if bad.limit(1).count() > 0:

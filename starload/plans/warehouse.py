@@ -57,12 +57,16 @@ def _with_lineage(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField("file_name", STRING)])
 
 
+def _with_violations(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("violations", VIOLATION)])
+
+
 TABLES: dict[str, T.StructType] = {
     **STAR_TABLES,
     FACT_PAYMENTS.table: _with_lineage(FACT_PAYMENTS.schema),
     FACT_CHARGEBACKS.table: _with_lineage(FACT_CHARGEBACKS.schema),
-    PAYMENTS.staging_table: staged_schema(PAYMENTS),
-    CHARGEBACKS.staging_table: staged_schema(CHARGEBACKS),
+    PAYMENTS.staging_table: _with_violations(staged_schema(PAYMENTS)),
+    CHARGEBACKS.staging_table: _with_violations(staged_schema(CHARGEBACKS)),
     "quarantine": QUARANTINE,
     "rejects": REJECTS,
     "bad_lines": BAD_LINES,
@@ -76,6 +80,8 @@ TABLES: dict[str, T.StructType] = {
     ),
 }
 
+STAGED_FEEDS = {PAYMENTS.staging_table: PAYMENTS, CHARGEBACKS.staging_table: CHARGEBACKS}
+
 BATCH_COLUMNS = (T.StructField("attempt", STRING), T.StructField("batch_id", LONG))
 
 
@@ -120,6 +126,11 @@ class Warehouse:
     def write(self, table: str, df: DataFrame, batch_id: int, attempt: str) -> None:
         """Write ``df`` as the rows of one batch, replacing that batch's partition."""
         cols = TABLES[table].fieldNames()
+        if table in STAGED_FEEDS and "violations" not in df.columns:
+            from starload.operators.quality import flag
+
+            # rules are evaluated once, as rows are staged, and kept with them
+            df = flag(df, STAGED_FEEDS[table])
         out = df.select(*cols).withColumn("attempt", F.lit(attempt)).withColumn(
             "batch_id", F.lit(batch_id).cast("long")
         )
@@ -134,12 +145,12 @@ class Warehouse:
 
     # -- commit log ------------------------------------------------------------
     def commits(self) -> DataFrame:
-        """(batch_id, attempt) of committed batches: one row per batch."""
+        """(batch_id, attempt) of committed batches: one row per batch, since a batch's
+        audit partition is replaced as a whole and holds one commit row."""
         return (
             self.read_all("load_audit")
             .where(F.col("kind") == "commit")
             .select("batch_id", "attempt")
-            .distinct()
         )
 
     def committed_batches(self) -> list[int]:
