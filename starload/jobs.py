@@ -512,3 +512,16 @@ def per_file_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     from starload.sources import lines
 
     return lines.inferred_types(_lines(spark, tables_dir))
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starload.operators import quality
+    from starload.plans import feed_reports
+
+    return feed_reports.quarantine_summary(quality.feed_violations(*read_feeds(spark, tables_dir)))
+
+
+def chargeback_payment_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from starload.plans import feed_reports
+
+    return feed_reports.chargeback_payment_match(*read_feeds(spark, tables_dir))

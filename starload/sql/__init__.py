@@ -505,6 +505,24 @@ SELECT path, line_no, arrived_at, CAST(n_fields AS INTEGER) AS n_fields,
 FROM n WHERE n_fields <> CASE WHEN path LIKE 'payments/%' THEN 9 ELSE 8 END"""
 
 
+QUARANTINE_SUMMARY = f"""
+SELECT feed, column_name, rule, count(*) AS rows, count(DISTINCT file_name) AS files,
+       min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+FROM ({FEED_VIOLATIONS}) v GROUP BY feed, column_name, rule"""
+
+CHARGEBACK_PAYMENT_MATCH = """
+WITH k AS (
+  SELECT token_customer, payment_date, currency_code, amount, count(*) AS n, min(payment_id) AS f
+  FROM payments
+  WHERE token_customer IS NOT NULL AND payment_date IS NOT NULL AND currency_code IS NOT NULL
+    AND amount IS NOT NULL
+  GROUP BY ALL
+)
+SELECT c.chargebacks_id, c.file_name, c.arrived_at, c.token_customer, c.payment_date,
+       c.currency_code, c.amount, coalesce(k.n, 0) AS matched_payments, k.f AS first_payment_id
+FROM chargebacks c LEFT JOIN k USING (token_customer, payment_date, currency_code, amount)"""
+
+
 # Query name → statement, for every query whose result the statements above fix.
 BY_QUERY: dict[str, str] = {
     "project_columns": PROJECT_COLUMNS,
@@ -555,4 +573,6 @@ BY_QUERY: dict[str, str] = {
     "incremental_load": INCREMENTAL_LOAD,
     "csv_directory_scan": CSV_DIRECTORY_SCAN,
     "field_count_check": FIELD_COUNT_CHECK,
+    "quarantine_summary": QUARANTINE_SUMMARY,
+    "chargeback_payment_match": CHARGEBACK_PAYMENT_MATCH,
 }

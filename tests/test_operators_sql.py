@@ -16,7 +16,7 @@ FAST = [
     "feed_routing", "transform_to_cube", "feed_violations", "check_not_null", "check_length",
     "check_primary_key", "check_foreign_keys", "legacy_dim_audit", "late_row_report",
     "repeated_id_versions", "duplicate_line_report", "skip_empty_batch", "staging_append",
-    "field_count_check",
+    "field_count_check", "quarantine_summary", "chargeback_payment_match",
 ]
 
 
