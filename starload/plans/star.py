@@ -107,6 +107,17 @@ def file_audit(flagged: DataFrame, feed: FeedSpec) -> DataFrame:
     )
 
 
+# Rows per range partition when numbering facts: about 200 MB of fact rows.
+ROWS_PER_KEY_PARTITION = 1_000_000
+
+
+def key_partitions(spark, rows: int) -> int:
+    """Range partitions for numbering ``rows`` fact rows: enough that each holds about
+    ROWS_PER_KEY_PARTITION rows, never fewer than the session's shuffle partitions."""
+    default = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(default, -(-rows // ROWS_PER_KEY_PARTITION))
+
+
 def consumed_rows(consumed: DataFrame) -> DataFrame:
     """Audit rows naming the source files a batch took."""
     return consumed.select(F.lit("consumed").alias("kind"), "feed", "name")
@@ -227,7 +238,9 @@ def load_batch(
             (FACT_CHARGEBACKS, chargeback_fact_rows(dated_c, lookups)),
         ):
             base = wh.key_high(spec.table)
-            keyed = dense_keys(rows, key_order(spec), spec.key, base=base)
+            staged_rows = tables[spec.feed.staging_table][0]
+            keyed = dense_keys(rows, key_order(spec), spec.key, base=base,
+                               partitions=key_partitions(wh.spark, staged_rows))
             tables[spec.table] = _write_observed(wh, spec.table, keyed, batch_id, attempt, True)
             key_high[spec.table] = base + tables[spec.table][0]
 
@@ -261,6 +274,7 @@ def _commit(wh: Warehouse, batch_id: int, attempt: str, rows: list[dict], files:
     )
     audit = small.unionByName(per_file).withColumn("recorded_at", F.current_timestamp())
     wh.write("load_audit", audit, batch_id, attempt)
+    wh.write_commit(batch_id, attempt)
 
 
 def table_counts(wh: Warehouse, batch_ids: list[int] | None = None) -> DataFrame:

@@ -71,6 +71,7 @@ TABLES: dict[str, T.StructType] = {
     "rejects": REJECTS,
     "bad_lines": BAD_LINES,
     "load_audit": AUDIT,
+    "commit_log": struct(("committed_at", TS)),
     "daily_totals": struct(
         ("fecha", T.DateType()), ("currency_code", STRING), ("payments", LONG),
         ("amount_total", AMOUNT),
@@ -145,13 +146,14 @@ class Warehouse:
 
     # -- commit log ------------------------------------------------------------
     def commits(self) -> DataFrame:
-        """(batch_id, attempt) of committed batches: one row per batch, since a batch's
-        audit partition is replaced as a whole and holds one commit row."""
-        return (
-            self.read_all("load_audit")
-            .where(F.col("kind") == "commit")
-            .select("batch_id", "attempt")
-        )
+        """(batch_id, attempt) of committed batches: one row per batch. The log is its
+        own table, one row per batch, so readers never scan the audit rows."""
+        return self.read_all("commit_log").select("batch_id", "attempt")
+
+    def write_commit(self, batch_id: int, attempt: str) -> None:
+        """Make a batch visible: written after every other table of the batch."""
+        row = self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
+        self.write("commit_log", row, batch_id, attempt)
 
     def committed_batches(self) -> list[int]:
         return sorted(r.batch_id for r in self.commits().select("batch_id").collect())
