@@ -168,13 +168,14 @@ class Warehouse:
     def read(self, table: str, upto: int | None = None) -> DataFrame:
         """Committed rows of a table, optionally only of batches up to ``upto``.
 
-        The commit list has one row per batch and is joined by broadcast, which
-        also lets Spark prune the batch partitions it does not name.
+        The commit log has one row per batch; Spark broadcasts it from its file
+        statistics while it stays under the broadcast threshold, which also lets
+        it prune the batch partitions the log does not name.
         """
         commits = self.commits()
         if upto is not None:
             commits = commits.where(F.col("batch_id") <= upto)
-        return self.read_all(table).join(F.broadcast(commits), ["batch_id", "attempt"], "left_semi")
+        return self.read_all(table).join(commits, ["batch_id", "attempt"], "left_semi")
 
     def key_high(self, table: str) -> int:
         """Largest surrogate key handed out for a table by committed batches."""
@@ -193,7 +194,7 @@ class Warehouse:
     def pending(self, staging_table: str) -> DataFrame:
         """Staged rows whose batch has not been committed yet (latest write only)."""
         committed = self.commits().select("batch_id")
-        return self.read_all(staging_table).join(F.broadcast(committed), "batch_id", "left_anti")
+        return self.read_all(staging_table).join(committed, "batch_id", "left_anti")
 
     def processed(self, staging_table: str) -> DataFrame:
         """Staged rows of the last committed batch: the one processed generation kept."""
