@@ -1,4 +1,4 @@
-"""Literal code keys: the fixed numbering the original coded lookups used."""
+"""Literal code keys: the fixed numbering of the known code lists."""
 
 from __future__ import annotations
 

@@ -22,7 +22,7 @@ class Lookups:
     """Value → key tables for each dimension, from a (dimension, key, code, fecha)
     listing of all members.
 
-    One key per value (the smallest where an older loader left several) is
+    One key per value (the smallest where an existing warehouse holds several) is
     computed once and materialised; the result is counted, and when proven small
     every lookup is broadcast, otherwise Spark chooses the join.
     """

@@ -1,6 +1,6 @@
 """The batch load: stage, transform, validate, load dimensions and facts, commit.
 
-``load_batch`` is the whole run of the original loader for one batch, and is what
+``load_batch`` is the whole run for one batch of both feeds, and is what
 a file stream calls from ``foreachBatch``. Its order makes a failure at any point
 harmless: staging and star partitions are written under a fresh attempt id, the
 audit rows and the commit row go last, and readers see only committed attempts.

@@ -1,4 +1,4 @@
-"""Reference statements, in DuckDB SQL, of what the loader's queries return.
+"""Statements, in DuckDB SQL, of what the loader's queries return.
 
 Each constant is one statement over views named as the input tables
 (``payments``, ``chargebacks``, ``feed_lines``, ``dim_members``). They restate the
