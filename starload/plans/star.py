@@ -168,7 +168,8 @@ def load_batch(
     is ``"fail"`` (raise before any star write) or ``"quarantine"`` (divert the
     rows that break a rule and load the rest). ``key_mode`` ``"lookup"`` joins
     the dimensions; ``"static"`` gives payments the literal code-list keys.
-    A batch already committed is skipped. ``consumed`` lists (feed, name) of the
+    A batch already committed is skipped, and so is a batch in which neither feed
+    has a row. ``consumed`` lists (feed, name) of the
     source files the batch took; it is committed with the batch.
     """
     if on_violation not in ("fail", "quarantine"):
@@ -194,6 +195,10 @@ def load_batch(
 
         stg_p, stg_c = staged(PAYMENTS), staged(CHARGEBACKS)
 
+    if tables[PAYMENTS.staging_table][0] + tables[CHARGEBACKS.staging_table][0] == 0:
+        # nothing arrived: no transform, no load, nothing to commit
+        return BatchResult(batch_id, attempt, skipped=True, tables=tables, seconds=timer.seconds)
+
     with timer.stage("transform"):
         stg_c = transform_to_cube(wh, stg_c)
         fp, fc = stg_p, stg_c

@@ -117,3 +117,11 @@ def test_violation_fails_by_default_and_quarantines_on_request(spark):
     assert [r.source_id for r in q] == [9]
     assert sorted(v.rule for v in q[0].violations) == ["date", "length"]
     assert w.read("fact_payments").where(F.col("source_id") == 9).count() == 0
+
+
+def test_empty_batch_is_skipped_without_commit(spark):
+    w = Warehouse(spark, new_work_dir(spark, "golden-empty"))
+    result = load_batch(w, feed(spark, [], PAYMENTS, "p"), feed(spark, [], CHARGEBACKS, "c"), 1)
+    assert result.skipped
+    assert not w.is_committed(1)
+    assert w.read("fact_payments").count() == 0
