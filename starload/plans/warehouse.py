@@ -114,8 +114,9 @@ class Warehouse:
         """Create the table with its declared schema when absent; True if created."""
         if self.exists(table):
             return False
-        empty = self.spark.createDataFrame([], self.schema(table))
-        empty.write.mode("append").partitionBy("batch_id").parquet(self.path(table))
+        # an empty folder is an empty table: readers always apply the declared schema
+        path, fs = self._fs_path(self.path(table))
+        fs.mkdirs(path)
         return True
 
     def read_all(self, table: str) -> DataFrame:
