@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm import (
+    benchmark_leaks as leaks,
     id_matrices as matrices,
     license_scan,
     line_quality as lines,
+    near_duplicates as duplicates,
     online_packing,
+    secret_scan,
     toxic_spans,
 )
 
@@ -55,3 +58,21 @@ def license_labels(spark: SparkSession, tables: str) -> DataFrame:
 def id_matrices(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's tokens as packed id matrices."""
     return matrices.id_matrices(documents(spark, tables), tokenizer())
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Benchmark passages in every document."""
+    report = leaks.leak_report(documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
+    return report.select("doc_id", "n_words", "n_hit", "n_items",
+                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated", "n_near_items")
+
+
+def secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """Secrets in every document."""
+    return secret_scan.secret_report(documents(spark, tables)).select(
+        "doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The near-duplicate component of every document."""
+    return duplicates.near_duplicates(documents(spark, tables))

@@ -25,10 +25,10 @@ from starload.llm.words import TERM, Words, read_words, slices
 
 # Labelled documents read for training, at most, per label. They are picked by a hash of
 # their id and read whole; the driver holds them.
-TRAINING_DOCUMENTS = 3000
+TRAINING_DOCUMENTS = 1500
 BUCKETS = 1 << 18
 PREFIXES = (None, 4, 5, 6)
-STEPS = 40
+STEPS = 25
 
 SCHEMA = "doc_id bigint, score double, toxic_words bigint, spans string"
 
@@ -113,17 +113,39 @@ def marginals(scores: np.ndarray, transitions: np.ndarray, first: np.ndarray) ->
     return p, (joint / joint.sum(0)).sum(1).reshape(2, 2)
 
 
-def token_labels(words: Words, found: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+@dataclass
+class Tokens:
+    """What training needs of the words of several texts."""
+
+    found: np.ndarray  # features
+    own: np.ndarray  # word hashes
+    first: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[str | None]) -> Tokens:
+        """Reads the texts a slice at a time: working arrays are far larger than the features."""
+        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+        found, own, sizes = [np.zeros((len(PREFIXES), 0), np.int32)], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+        for rows in slices(iter([batch])):
+            words = read_words(rows.column("text"), TERM, lower=True)
+            found.append(features(words))
+            own.append(words.hashes())
+            sizes.append(np.diff(words.first))
+        return cls(np.concatenate(found, 1), np.concatenate(own), np.cumsum(np.concatenate(sizes)))
+
+
+def token_labels(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     """Labels of the words of labelled documents.
 
     A feature marks toxicity if nearly all documents that hold it are toxic, more of them
     than chance explains, and several different words follow it there; copied passages fail
     that last test. A word is toxic if it stands in a toxic document and has such a feature.
     """
+    found = tokens.found
     if not toxic.any() or toxic.all():
-        return np.zeros(len(words.start), bool)
-    text = words.text_of()
-    after = np.append(words.hashes()[1:], np.uint64(0))
+        return np.zeros(len(tokens.own), bool)
+    text = np.repeat(np.arange(len(toxic)), np.diff(tokens.first))
+    after = np.append(tokens.own[1:], np.uint64(0))
     bad = toxic[text]
     size = BUCKETS * len(PREFIXES)
     marks = np.zeros(size, bool)
@@ -142,9 +164,9 @@ def token_labels(words: Words, found: np.ndarray, toxic: np.ndarray) -> np.ndarr
 
 def fit_rows(texts: list[str | None], labels: list[int]) -> Model:
     """The model for labelled texts."""
-    words, toxic = read_words(pa.array(texts, pa.string()), TERM, lower=True), np.array(labels, int) == 1
-    found = features(words)
-    y = token_labels(words, found, toxic).astype(float)
+    words, toxic = Tokens.of(texts), np.array(labels, int) == 1
+    found = words.found
+    y = token_labels(words, toxic).astype(float)
     size, n = BUCKETS * len(PREFIXES), max(1, len(y))
     begin = np.zeros(len(y), bool)
     begin[words.first[:-1][np.diff(words.first) > 0]] = True
@@ -174,7 +196,7 @@ def word_scores(model: Model, found: np.ndarray) -> np.ndarray:
     return model.weights[found].sum(0, dtype=float) + model.bias
 
 
-def evidence(p: np.ndarray, words: Words) -> np.ndarray:
+def evidence(p: np.ndarray, words: Words | Tokens) -> np.ndarray:
     """Expected number of toxic words per text, among words that are more likely toxic than not."""
     sums = np.concatenate([[0.0], np.cumsum(np.where(p >= 0.5, p, 0))])
     return np.log1p(sums[words.first[1:]] - sums[words.first[:-1]])
