@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from starload.llm import (
     benchmark_leaks as leaks,
     id_matrices as matrices,
+    edited_counts,
     license_scan,
     line_quality as lines,
     near_duplicates as duplicates,
     online_packing,
+    repeated_passages as passages,
     secret_scan,
     toxic_spans,
 )
@@ -76,3 +78,14 @@ def secrets(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return duplicates.near_duplicates(documents(spark, tables))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the passages that an earlier place holds."""
+    return passages.without_repeats(documents(spark, tables)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def edited_token_counts(docs: DataFrame) -> DataFrame:
+    """Token counts of documents before and after their ``edits``."""
+    return edited_counts.count_edited(docs, tokenizer())

@@ -42,8 +42,9 @@ class Encoder:
     def plain(self, text: str) -> bytes:
         return np.array(self.bpe.encode(text, allowed_special="all"), "<u4").tobytes()
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text, four bytes each; none for null."""
+    def _split(self, texts: list[str | None]) -> list[list[str] | None]:
+        """Each text's words, all but the first of them kept with their ids; None for a text
+        with a space that no visible character follows."""
         if len(self.kept) > KEPT_WORDS:
             self.kept.clear()
         split = [None if not t or _OPEN_SPACE.search(t) else t.split(" ") for t in texts]
@@ -54,12 +55,29 @@ class Encoder:
             cuts = [*(np.flatnonzero(self.starts_word[ids]) * 4).tolist(), len(ids) * 4]
             data = ids.tobytes()
             self.kept.update(zip(order, (data[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
+        return split
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text, four bytes each; none for null."""
         get = self.kept.__getitem__
         return [
             self.plain(text or "") if words is None else self.plain(words[0]) + b"".join(map(get, words[1:]))
-            for text, words in zip(texts, split)
+            for text, words in zip(texts, self._split(texts))
         ]
 
+    def pieces(self, texts: list[str], cut: re.Pattern) -> list[tuple[list[int], list[int]]]:
+        """Characters and tokens of each text's words, a word's leading space included.
+        ``cut`` splits texts with other spaces at the same places."""
+        out = []
+        for text, words in zip(texts, self._split(texts)):
+            if words is None:
+                parts = cut.split(text)
+                out.append(([len(p) for p in parts], [len(self.plain(p)) // 4 for p in parts]))
+            else:
+                kept = [len(self.kept[w]) // 4 for w in words[1:]]
+                out.append(([len(words[0]), *(len(w) + 1 for w in words[1:])], [len(self.plain(words[0])) // 4, *kept]))
+        return out
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:
