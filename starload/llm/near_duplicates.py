@@ -4,9 +4,9 @@ Two documents link when their sets of shingles have a Jaccard similarity of at l
 ``PERCENT``. Documents with equal sets form a class and take part once. Every set is put
 in one global order, rare shingles first, by counts over the whole corpus. Documents that
 link must share at least L shingles among their first n - o + L, where n is the size of
-the set and o the smallest overlap that a link needs. A larger L asks for more shared
-shingles and so for fewer checks, at the price of a longer prefix: each document takes the
-L whose estimated candidates cost least, and a pair uses the smaller one. Pairs that pass
+the set and o the smallest overlap that a link needs. A larger L leaves fewer candidates
+to check, at the price of a longer prefix: each document takes the L whose estimated cost
+is least, and a pair uses the smaller one. Pairs that pass
 are checked on their whole sets, so no link is lost and none is wrong.
 
 A null text, or one without words, has an empty set and links with nothing. Fewer words
@@ -32,6 +32,8 @@ SHINGLE = 4
 PERCENT = 85
 # Numbers of shared prefix shingles that a document may ask for
 LEVELS = (1, 2, 4, 8)
+# Price of a chance candidate per prefix shingle, against reading one entry of the index
+CHANCE = 10
 # Shingles are counted in this many buckets. The array has a fixed size and goes to every
 # task; with more buckets, rarer shingles can be told from unique ones.
 BUCKETS = 1 << 20
@@ -102,15 +104,17 @@ def _add(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
 def prefix_lengths(cost: np.ndarray, size: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Length of each text's prefix and the number of shared shingles that it asks for.
 
-    ``cost`` estimates, per shingle in global order, how many other texts hold it. Texts
-    that share L of a prefix's shingles are at most the sum of its costs, divided by L.
+    ``cost`` estimates, per shingle in global order, how many other texts hold it: entries
+    that a longer prefix reads. Texts that are not alike may still share a shingle by
+    chance, and few of them share several; that part of the price falls with the level.
     """
     total = np.concatenate([[0.0], np.cumsum(cost)])
     overlap = -(-percent * size // 100)
     best, level = np.full(len(size), np.inf), np.ones(len(size), np.int64)
     for k in LEVELS:
-        end = first + np.minimum(size - overlap + k, size)
-        price = np.where(k <= np.maximum(overlap, 1), (total[end] - total[first]) / k + k, np.inf)
+        length = np.minimum(size - overlap + k, size)
+        price = total[first + length] - total[first] + CHANCE * length / k**2
+        price[k > np.maximum(overlap, 1)] = np.inf
         level[price < best] = k
         best = np.minimum(best, price)
     return np.minimum(size - overlap + level, size), level
@@ -157,32 +161,79 @@ def _whole_sets(width: int):
     return run
 
 
-def _candidates(prefixes: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes that share as many prefix shingles as they must."""
+def _shared(prefixes: DataFrame, classes: DataFrame) -> DataFrame:
+    """The prefix shingles that several sets hold: gram, id, size, place and level."""
     posts = prefixes.repartition("gram").dropDuplicates(["gram", "node"])
+    common = posts.groupBy("gram").count().where("count > 1").select("gram")
+    return posts.join(common, "gram").join(classes.select("node", "id"), "node").select(
+        "gram", "id", F.shiftright("packed", 34).alias("size"),
+        F.shiftright("packed", 4).bitwiseAND((1 << 30) - 1).alias("place"),
+        F.col("packed").bitwiseAND(15).alias("level"))
 
-    def side(s: str) -> DataFrame:
-        return posts.select(
-            "gram", F.col("node").alias(s), F.shiftright("packed", 34).alias(f"n_{s}"),
-            F.shiftright("packed", 4).bitwiseAND((1 << 30) - 1).alias(f"at_{s}"),
-            F.col("packed").bitwiseAND(15).alias(f"level_{s}"))
 
-    n_a, n_b = F.col("n_a"), F.col("n_b")
-    level = F.least("level_a", "level_b")
-    # of the first L shared shingles none can stand later than this in a pair that links
-    overlap = F.ceil((n_a + n_b) * percent / (100 + percent) - 1e-9)
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether sets of these sizes can link at all."""
+    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
-    def early(s: str) -> Column:
-        return F.col(f"at_{s}") < F.col(f"n_{s}") - overlap + level
 
-    pairs = side("a").join(side("b"), "gram").where(
-        (F.col("a") < F.col("b")) & (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & early("a") & early("b"))
-    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.first(level).alias("level")).where(
-        "shared >= level").select("a", "b")
+def _centres(posts: DataFrame, percent: int) -> DataFrame:
+    """One pair per document: itself and the likeliest centre of its group.
+
+    The centre of a shingle is the document that has it earliest, as that one has the
+    fewest rare shingles of its own. A document takes the centre that it meets most often,
+    if they share a good part of the prefix.
+    """
+    centre = posts.groupBy("gram").agg(F.min(F.struct("place", "id", "size")).alias("centre"))
+    met = posts.join(centre, "gram").where(
+        (F.col("id") != F.col("centre.id")) & _alike("size", "centre.size", percent))
+    often = met.groupBy("id", "size", F.col("centre.id").alias("b")).count().where(
+        F.col("count") * 400 >= F.col("size") * (100 - percent))
+    return often.groupBy(F.col("id").alias("a")).agg(
+        F.max(F.struct("count", "b"))["b"].alias("b"))
+
+
+def _candidates(posts: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs from different components that share as many prefix shingles as they must."""
+    posts = posts.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    between = posts.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "low < high").select("gram")
+    posts = posts.join(between, "gram")
+    a, b = (posts.select("gram", *(F.col(c).alias(f"{c}_{s}") for c in posts.columns if c != "gram")) for s in "ab")
+    level = F.least("level_a", "level_b")
+    # of the first L shared shingles none can stand later than this in a pair that links
+    overlap = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent) - 1e-9)
+    pairs = a.join(b, "gram").where(
+        (F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b"))
+        & _alike("size_a", "size_b", percent)
+        & (F.col("place_a") < F.col("size_a") - overlap + level)
+        & (F.col("place_b") < F.col("size_b") - overlap + level))
+    return pairs.groupBy(F.col("id_a").alias("a"), F.col("id_b").alias("b")).agg(
+        F.count(F.lit(1)).alias("shared"), F.first(level).alias("level")).where("shared >= level").select("a", "b")
+
+
+def _links(texts: DataFrame, pairs: DataFrame, width: int, percent: int, path: str) -> DataFrame:
+    """The pairs whose whole sets are similar enough, kept under ``path``."""
+    spark = texts.sparkSession
+    pairs.write.parquet(f"{path}/pairs")
+    pairs = spark.read.parquet(f"{path}/pairs")
+    concerned = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = texts.join(maybe_broadcast(concerned), "doc_id", "left_semi").mapInArrow(
+        _whole_sets(width), "id bigint, grams array<bigint>")
+    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("of_a")), "a").join(
+        sets.select(F.col("id").alias("b"), F.col("grams").alias("of_b")), "b")
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    both.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("sizes")).where(
+        F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent
+    ).select("a", "b").write.parquet(f"{path}/links")
+    return spark.read.parquet(f"{path}/links")
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """Per document: the size of its set and its component, named by the smallest doc_id."""
+    """Per document: the size of its set and its component, named by the smallest doc_id.
+
+    Documents are first linked to the centre of their group. Only pairs from different
+    components are left to find then, so a large group is never expanded into its pairs.
+    """
     spark = docs.sparkSession
     base = new_work_dir(spark, "near-duplicates")
     texts = docs.select("doc_id", "text")
@@ -196,24 +247,14 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCEN
     members = told.where("part is null").select("doc_id", "n", "node", "proof")
     classes = members.where("n > 0").groupBy("node", "proof").agg(F.min("doc_id").alias("id"))
     prefixes = texts.mapInArrow(_prefixes(counts, width, percent), "gram bigint, node bigint, packed bigint")
-    pairs = _candidates(prefixes, percent)
-    for s in ("a", "b"):
-        pairs = pairs.join(classes.select(F.col("node").alias(s), F.col("id").alias(f"id_{s}")), s)
-    pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).write.parquet(f"{base}/pairs")
-    pairs = spark.read.parquet(f"{base}/pairs")
-
-    concerned = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = texts.join(maybe_broadcast(concerned), "doc_id", "left_semi").mapInArrow(
-        _whole_sets(width), "id bigint, grams array<bigint>")
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("of_a")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("grams").alias("of_b")), "b")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    links = both.select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("sizes")).where(
-        F.col("shared") * 100 >= (F.col("sizes") - F.col("shared")) * percent)
+    _shared(prefixes, classes).write.parquet(f"{base}/shared")
+    posts = spark.read.parquet(f"{base}/shared")
 
-    components = smallest_reachable(links)
+    links = _links(texts, _centres(posts, percent), width, percent, f"{base}/centres")
+    rest = _candidates(posts, smallest_reachable(links), percent)
+    links = links.union(_links(texts, rest, width, percent, f"{base}/rest"))
     return (
-        members.join(classes, ["node", "proof"], "left").join(components, "id", "left")
+        members.join(classes, ["node", "proof"], "left").join(smallest_reachable(links), "id", "left")
         .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "id", "doc_id").alias("component_id"))
     )
 
