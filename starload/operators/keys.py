@@ -41,9 +41,11 @@ def dense_keys(
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     lead, cols = order_cols[0], list(order_cols)
+    # Spark's hashes skip nulls: the flags tell (5, null) from (null, 5)
+    content = [*cols, *(F.isnull(c) for c in cols)]
     keyed = (
-        df.withColumn("_dk_h1", F.xxhash64(*cols))
-        .withColumn("_dk_h2", F.hash(*cols))
+        df.withColumn("_dk_h1", F.xxhash64(*content))
+        .withColumn("_dk_h2", F.hash(*content))
         .withColumn(_TIE, F.monotonically_increasing_id())
     )
     order = [lead, "_dk_h1", "_dk_h2", _TIE]

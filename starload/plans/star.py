@@ -160,6 +160,7 @@ def load_batch(
     on_violation: str = "fail",
     key_mode: str = "lookup",
     consumed: DataFrame | None = None,
+    bad_lines: DataFrame | None = None,
 ) -> BatchResult:
     """Load one batch of both feeds into the warehouse.
 
@@ -169,8 +170,9 @@ def load_batch(
     rows that break a rule and load the rest). ``key_mode`` ``"lookup"`` joins
     the dimensions; ``"static"`` gives payments the literal code-list keys.
     A batch already committed is skipped, and so is a batch in which neither feed
-    has a row. ``consumed`` lists (feed, name) of the
-    source files the batch took; it is committed with the batch.
+    has a row. ``consumed`` lists (feed, name) of the source files the batch took and
+    ``bad_lines`` the lines refused from them; both are committed with the batch, also
+    when no line became a row. Older staging of this warehouse object is then retired.
     """
     if on_violation not in ("fail", "quarantine"):
         raise ValueError(f"on_violation must be 'fail' or 'quarantine', not {on_violation!r}")
@@ -196,7 +198,11 @@ def load_batch(
         stg_p, stg_c = staged(PAYMENTS), staged(CHARGEBACKS)
 
     if tables[PAYMENTS.staging_table][0] + tables[CHARGEBACKS.staging_table][0] == 0:
-        # nothing arrived: no transform, no load, nothing to commit
+        # no row arrived: no transform and no load; files without one are still consumed
+        if consumed is not None:
+            if bad_lines is not None:
+                wh.write("bad_lines", bad_lines, batch_id, attempt)
+            _commit(wh, batch_id, attempt, [], consumed_rows(consumed))
         return BatchResult(batch_id, attempt, skipped=True, tables=tables, seconds=timer.seconds)
 
     with timer.stage("transform"):
@@ -261,7 +267,10 @@ def load_batch(
         files = file_audit(fp, PAYMENTS).unionByName(file_audit(fc, CHARGEBACKS))
         if consumed is not None:
             files = files.unionByName(consumed_rows(consumed), allowMissingColumns=True)
+        if bad_lines is not None:
+            wh.write("bad_lines", bad_lines, batch_id, attempt)
         _commit(wh, batch_id, attempt, audit_rows, files)
+        wh.retire_staging()
     return BatchResult(batch_id, attempt, skipped=False, tables=tables, seconds=timer.seconds)
 
 

@@ -24,10 +24,16 @@ def empty_feed(spark: SparkSession, feed: FeedSpec) -> DataFrame:
 
 
 def read_feeds(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """payments and chargebacks from ``{tables_dir}/{feed}.parquet``."""
-    return tuple(
-        read_feed_table(spark, f"{tables_dir.rstrip('/')}/{f.name}.parquet", f) for f in FEEDS
-    )
+    """payments and chargebacks from ``{tables_dir}/{feed}.parquet``; a feed without a
+    table has no rows."""
+
+    def read(feed: FeedSpec) -> DataFrame:
+        table = f"{tables_dir.rstrip('/')}/{feed.name}.parquet"
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+        there = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+        return read_feed_table(spark, table, feed) if there else empty_feed(spark, feed)
+
+    return tuple(read(f) for f in FEEDS)
 
 
 def route_feeds(payments: DataFrame | None, chargebacks: DataFrame | None,
