@@ -41,7 +41,7 @@ def toxicity(spark: SparkSession, tables: str) -> DataFrame:
     docs = documents(spark, tables)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out).select("doc_id", "toxic")
-    model = toxic_spans.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxic_spans.fit(docs, labels)
     return toxic_spans.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "toxic_words", "spans")

@@ -213,12 +213,15 @@ def calibrate(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(a[0]), float(a[1])
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", limit: int = TRAINING_DOCUMENTS) -> Model:
-    """Fits the field to at most ``limit`` documents of each label (1 and not 1), picked by hash."""
-    rows = labelled.where(F.col(label).isNotNull()).select(
-        F.col(text).alias("text"), (F.col(label) == 1).cast("int").alias("toxic"), F.xxhash64(text).alias("at"))
-    picked = [r for y in (0, 1) for r in rows.where(F.col("toxic") == y).orderBy("at", "text").limit(limit).collect()]
-    return fit_rows([r["text"] for r in picked], [r["toxic"] for r in picked])
+def fit(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> Model:
+    """Fits the field to documents of ``labels`` (doc_id, toxic), at most ``limit`` of each
+    label, picked by a hash of their id before any text is read."""
+    rows = labels.where(F.col("toxic").isNotNull()).select("doc_id", (F.col("toxic") == 1).cast("int").alias("toxic"))
+    some = [rows.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit) for y in (0, 1)]
+    picked = F.broadcast(some[0].union(some[1]))  # at most 2 * limit ids
+    read = docs.select("doc_id", "text").join(picked, "doc_id").collect()
+    read.sort(key=lambda r: (r["toxic"], r["doc_id"], r["text"] or ""))
+    return fit_rows([r["text"] for r in read], [r["toxic"] for r in read])
 
 
 def _spans(words: Words, texts: pa.Array, hit: np.ndarray) -> list[str]:
