@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from starload.functions import date_parts, role_date
 from starload.model import (
-    DIM_CURRENCY,
     DIM_DATE,
     CodeDimension,
     DateDimension,
@@ -34,17 +33,6 @@ def date_candidates(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     return cb.unionByName(p).where(F.col(DIM_DATE.value).isNotNull()).distinct()
 
 
-def currency_candidates(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
-    """Currencies of all chargebacks and of the payments that have a gateway."""
-    v = DIM_CURRENCY.value
-    return (
-        chargebacks.select(v)
-        .unionByName(payments.where(F.col("gateway_code").isNotNull()).select(v))
-        .where(F.col(v).isNotNull())
-        .distinct()
-    )
-
-
 def code_candidates(payments: DataFrame, dim: CodeDimension) -> DataFrame:
     """Distinct non-null values of one payment code column."""
     return payments.select(dim.value).where(F.col(dim.value).isNotNull()).distinct()
@@ -92,14 +80,6 @@ def as_listing(table: DataFrame, dim: CodeDimension | DateDimension) -> DataFram
 MEMBER_SCHEMA = "dimension string, code string, fecha date"
 
 
-def _pair(dimension: str, code=None, fecha=None):
-    return F.struct(
-        F.lit(dimension).alias("dimension"),
-        (code if code is not None else F.lit(None).cast("string")).alias("code"),
-        (fecha if fecha is not None else F.lit(None).cast("date")).alias("fecha"),
-    )
-
-
 def _ymd_pair(dimension: str, code=None, ymd=None):
     return F.struct(
         F.lit(dimension).alias("dimension"),
@@ -117,7 +97,7 @@ def member_candidates(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     once per value rather than once per row.
     """
     from starload.functions import parse_int_date, sentinel_default
-    from starload.model import DIM_GATEWAY, DIM_METHOD
+    from starload.model import DIM_CURRENCY, DIM_GATEWAY, DIM_METHOD
 
     cb = chargebacks.select(F.explode(F.array(
         _ymd_pair(DIM_DATE.member, ymd=F.col("payment_date")),

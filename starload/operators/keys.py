@@ -29,12 +29,17 @@ def dense_keys(
     key_col: str,
     base: int = 0,
     partitions: int | None = None,
+    by_value: bool = False,
+    scratch: str | None = None,
 ) -> DataFrame:
     """``df`` with ``key_col`` numbering its rows densely from ``base + 1``.
 
     Rows are numbered in order of the first order column, then of two content
     hashes of all order columns, so equal rows are adjacent and the order is a
-    function of content alone; a tie-breaker only separates identical rows.
+    function of content alone; a tie-breaker only separates identical rows. With
+    ``by_value`` they are numbered in order of all the columns' values instead.
+    ``scratch`` names the new folder for the indexed rows, which the result reads: a
+    caller that names it may remove it once the result is written.
     """
     from starload.session import new_work_dir
 
@@ -48,14 +53,14 @@ def dense_keys(
         .withColumn("_dk_h2", F.hash(*content))
         .withColumn(_TIE, F.monotonically_increasing_id())
     )
-    order = [lead, "_dk_h1", "_dk_h2", _TIE]
+    order = [*cols, _TIE] if by_value else [lead, "_dk_h1", "_dk_h2", _TIE]
     ordered = keyed.repartitionByRange(n, *order).sortWithinPartitions(*order)
     pid = F.spark_partition_id().cast("long")
     local = ordered.withColumn(_PART, pid).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.shiftleft(pid, 33)
     )
     # one materialisation: sizes and local indexes come from the same rows
-    path = new_work_dir(spark, "dense-keys")
+    path = scratch or new_work_dir(spark, "dense-keys")
     local.write.parquet(path)
     local = spark.read.parquet(path)
     sizes = local.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
@@ -94,8 +99,6 @@ def new_member_keys(
     in sort order above both the existing keys and the reserved range. Existing
     keys never change.
     """
-    from starload.operators.joins import maybe_broadcast
-
     spark = candidates.sparkSession
     new = (
         candidates.select(value)
@@ -124,20 +127,17 @@ def new_member_keys(
     return out
 
 
-# Largest set of new members numbered by a window within each dimension; beyond
-# it (never reached by calendar dates or code lists) numbering is distributed.
-MAX_WINDOW_MEMBERS = 1_000_000
-
-
 def assign_member_keys(candidates: DataFrame, existing: DataFrame,
-                       reserved: dict[str, tuple[str, ...]]) -> DataFrame:
+                       reserved: dict[str, tuple[str, ...]],
+                       scratch: str | None = None) -> DataFrame:
     """Keys for the candidate members of several dimensions at once.
 
     ``candidates`` is (dimension, code, fecha); ``existing`` is (dimension, key, code,
     fecha). Returns (dimension, key, code, fecha) of the new members only: known
     codes take their reserved key when no existing member holds it, the rest are
     numbered per dimension in value order above the existing keys and the reserved
-    range. Existing keys never change and no value is repeated.
+    range. Existing keys never change and no value is repeated. ``scratch`` is passed
+    to ``dense_keys``.
     """
     from starload.operators.joins import maybe_broadcast
 
@@ -171,23 +171,13 @@ def assign_member_keys(candidates: DataFrame, existing: DataFrame,
         .select("dimension", F.greatest(F.coalesce("high", F.lit(0)),
                                         F.coalesce("floor", F.lit(0))).alias("base"))
     )
-    n_others = others.count()
-    if n_others <= MAX_WINDOW_MEMBERS:
-        w = Window.partitionBy("dimension").orderBy(
-            F.col("code").asc_nulls_first(), F.col("fecha").asc_nulls_first()
-        )
-        numbered = others.withColumn("_rn", F.row_number().over(w))
-        numbered = numbered.join(F.broadcast(bases), "dimension", "left").select(
-            "dimension",
-            (F.coalesce("base", F.lit(0)) + F.col("_rn")).cast("long").alias("key"),
-            "code", "fecha",
-        )
-    else:
-        numbered = None
-        for (d,) in others.select("dimension").distinct().collect():
-            b = bases.where(F.col("dimension") == d).first()
-            part = dense_keys(others.where(F.col("dimension") == d), ["code", "fecha"], "key",
-                              base=int(b["base"]) if b and b["base"] is not None else 0)
-            part = part.select("dimension", "key", "code", "fecha")
-            numbered = part if numbered is None else numbered.unionByName(part)
+    # one order over all dimensions; within each, ranks count from its first member
+    ranked = dense_keys(others, ["dimension", "code", "fecha"], "_n", by_value=True, scratch=scratch)
+    firsts = ranked.groupBy("dimension").agg(F.min("_n").alias("_first"))
+    starts = firsts.join(bases, "dimension", "left").select(
+        "dimension", (F.coalesce("base", F.lit(0)) - F.col("_first") + 1).alias("_shift")
+    )
+    numbered = ranked.join(F.broadcast(starts), "dimension").select(
+        "dimension", (F.col("_n") + F.col("_shift")).cast("long").alias("key"), "code", "fecha"
+    )
     return known.unionByName(numbered)

@@ -31,6 +31,7 @@ from starload.operators.facts import Lookups, chargeback_fact_rows, key_order, p
 from starload.operators.keys import assign_member_keys, dense_keys
 from starload.operators.quality import VIOLATIONS, cut_widths, is_valid
 from starload.plans.warehouse import AMOUNT, Warehouse
+from starload.session import new_work_dir
 
 
 class ViolationError(RuntimeError):
@@ -42,8 +43,14 @@ def amount_decimal(c: str = "amount"):
     return F.col(c).try_cast(AMOUNT)
 
 
+def as_amount(total):
+    """A summed amount as decimal(18,2); a total too large for it is an error."""
+    too_large = F.raise_error(F.lit("an amount total does not fit decimal(18,2)"))
+    return F.coalesce(total.try_cast(AMOUNT), F.when(total.isNotNull(), too_large).cast(AMOUNT))
+
+
 def amount_sum(c: str = "amount"):
-    return F.sum(amount_decimal(c)).try_cast(AMOUNT)
+    return as_amount(F.sum(amount_decimal(c)))
 
 
 @dataclass
@@ -145,10 +152,13 @@ def _write_observed(wh: Warehouse, table: str, df: DataFrame, batch_id: int, att
     obs = Observation(f"{table}_{attempt[:8]}")
     metrics = [F.count(F.lit(1)).alias("rows")]
     if has_amount:
-        metrics.append(amount_sum().alias("amount"))
+        metrics.append(F.sum(amount_decimal()).alias("amount"))
     wh.write(table, df.observe(obs, *metrics), batch_id, attempt)
     got = obs.get
-    return int(got.get("rows", 0) or 0), got.get("amount")
+    amount = got.get("amount")
+    if amount is not None and abs(amount) >= 10 ** (AMOUNT.precision - AMOUNT.scale):
+        raise OverflowError(f"the amount total of {table} does not fit {AMOUNT.simpleString()}")
+    return int(got.get("rows", 0) or 0), amount
 
 
 def load_batch(
@@ -181,6 +191,7 @@ def load_batch(
     if wh.is_committed(batch_id):
         return BatchResult(batch_id, None, skipped=True)
     attempt = wh.new_attempt()
+    scratch = new_work_dir(wh.spark, "batch")
     timer = _Timer()
     tables: dict[str, tuple[int, object]] = {}
 
@@ -228,7 +239,8 @@ def load_batch(
         existing = existing_members({m: wh.read(d.table) for m, d in specs.items()})
         existing = existing.checkpoint(eager=True)
         new = assign_member_keys(
-            member_candidates(vp, vc), existing, {d.member: d.reserved for d in CODE_DIMENSIONS}
+            member_candidates(vp, vc), existing, {d.member: d.reserved for d in CODE_DIMENSIONS},
+            scratch=f"{scratch}/members",
         ).checkpoint(eager=True)
         for member, dim in specs.items():
             rows = new.where(F.col("dimension") == member)
@@ -251,7 +263,8 @@ def load_batch(
             base = wh.key_high(spec.table)
             staged_rows = tables[spec.feed.staging_table][0]
             keyed = dense_keys(rows, key_order(spec), spec.key, base=base,
-                               partitions=key_partitions(wh.spark, staged_rows))
+                               partitions=key_partitions(wh.spark, staged_rows),
+                               scratch=f"{scratch}/{spec.table}")
             tables[spec.table] = _write_observed(wh, spec.table, keyed, batch_id, attempt, True)
             key_high[spec.table] = base + tables[spec.table][0]
 
@@ -271,6 +284,9 @@ def load_batch(
             wh.write("bad_lines", bad_lines, batch_id, attempt)
         _commit(wh, batch_id, attempt, audit_rows, files)
         wh.retire_staging()
+        # the numbered rows are in the fact tables now
+        folder, fs = wh._fs_path(scratch)
+        fs.delete(folder, True)
     return BatchResult(batch_id, attempt, skipped=False, tables=tables, seconds=timer.seconds)
 
 
@@ -301,5 +317,5 @@ def table_counts(wh: Warehouse, batch_ids: list[int] | None = None) -> DataFrame
         audit = audit.where(F.col("batch_id").isin(*batch_ids))
     return audit.groupBy(F.col("name").alias("table_name")).agg(
         F.sum("row_count").cast("long").alias("row_count"),
-        F.sum("amount_total").try_cast(AMOUNT).alias("amount_total"),
+        as_amount(F.sum("amount_total")).alias("amount_total"),
     )

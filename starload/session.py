@@ -30,10 +30,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    checkpoint_root(spark)
-
-
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for one run, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -2,11 +2,13 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
-from starload.operators.keys import dense_keys
-from starload.plans.extract import load_from_files
+from starload.operators.keys import assign_member_keys, dense_keys
+from starload.plans.extract import extract, load_from_files, load_staged, staged_load_report
 from starload.plans.stages import insert_by_columns
+from starload.plans.star import amount_sum
 from starload.plans.warehouse import Warehouse
 from starload.session import new_work_dir
 from starload.sources.lines import split_fields
@@ -64,3 +66,31 @@ def test_rows_that_differ_in_where_a_null_stands_keep_their_keys(spark):
         for x in (rows, rows[::-1])
     ]
     assert keys[0] == keys[1]
+
+
+def test_staged_batches_load_later_and_once(spark):
+    staging, wh = _warehouse(spark), _warehouse(spark)
+    for batch, name in ((1, "a"), (2, "b"), (3, "a")):  # a.csv comes again in batch 3
+        extract(staging, spark.createDataFrame([(f"payments/{name}.csv", 1, GOOD, DAY)], SCHEMA), batch)
+    assert load_staged(staging, wh) == [1, 2, 3]
+    assert load_staged(staging, wh) == []
+    assert wh.read("fact_payments").count() == 2
+    got = {r.batch_id: (r.staged, r.loaded, r.rejected, r.quarantined)
+           for r in staged_load_report(staging, wh).collect()}
+    assert got == {1: (1, 1, 0, 0), 2: (1, 1, 0, 0)}
+
+
+def test_new_members_are_numbered_in_value_order_above_the_old(spark):
+    members = "dimension string, code string, fecha date"
+    new = spark.createDataFrame([("g", c, None) for c in "zbya"] + [("m", "k", None)], members)
+    old = spark.createDataFrame([("g", 7, "a", None)], "dimension string, key long, code string, fecha date")
+    got = assign_member_keys(new, old, {"g": ("y",), "m": ()})
+    assert {(r.dimension, r.code): r.key for r in got.collect()} == {
+        ("g", "y"): 1, ("g", "b"): 8, ("g", "z"): 9, ("m", "k"): 1}
+
+
+def test_a_total_that_does_not_fit_is_an_error(spark):
+    big = spark.createDataFrame([(9e15,), (9e15,)], "amount double")
+    with pytest.raises(Exception, match="does not fit"):
+        big.agg(amount_sum()).collect()
+    assert big.limit(0).agg(amount_sum()).first()[0] is None
