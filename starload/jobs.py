@@ -525,3 +525,10 @@ def chargeback_payment_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     from starload.plans import feed_reports
 
     return feed_reports.chargeback_payment_match(*read_feeds(spark, tables_dir))
+
+
+def file_arrival_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which a feed had no file."""
+    from starload.plans.feed_reports import file_arrival_gaps as gaps
+
+    return gaps(*read_feeds(spark, tables_dir))
