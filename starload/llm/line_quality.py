@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.columns import BLANK, int_range, let, word_list
+from starload.llm.columns import BLANK, int_range, let, with_value, word_list
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -123,7 +123,7 @@ def line_quality(text: Column, min_words: int = MIN_WORDS, max_repeated_percent:
 
 def clean_documents(docs: DataFrame, text: str = "text", **limits: float) -> DataFrame:
     """The documents that pass, with failing lines cut from ``text``; other columns stay."""
-    judged = docs.select(F.struct("*").alias("row"), line_quality(F.col(text), **limits).alias("quality"))
+    judged = with_value(docs.select(F.struct("*").alias("row")), "quality", line_quality(F.col("row")[text], **limits))
     return judged.where("quality.kept").select(
         *(F.col("quality.clean_text").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns)
     )
