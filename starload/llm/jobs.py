@@ -76,8 +76,9 @@ def secrets(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
-    """The near-duplicate component of every document."""
-    return duplicates.near_duplicates(documents(spark, tables))
+    """The near-duplicate component of every document, by shingles of four words and a
+    similarity of 85 percent."""
+    return duplicates.near_duplicates(documents(spark, tables), width=4, percent=85)
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:

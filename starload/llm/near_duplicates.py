@@ -28,8 +28,8 @@ from starload.llm.words import Words, mixed, read_words, run_hashes, slices
 from starload.operators.joins import maybe_broadcast
 from starload.session import new_work_dir
 
-SHINGLE = 4
-PERCENT = 85
+SHINGLE = 5
+PERCENT = 80
 # Numbers of shared prefix shingles that a document may ask for
 LEVELS = (1, 2, 4, 8)
 # Price of a chance candidate per prefix shingle, against reading one entry of the index
