@@ -126,8 +126,8 @@ def key_partitions(spark, rows: int) -> int:
 
 
 def consumed_rows(consumed: DataFrame) -> DataFrame:
-    """Audit rows naming the source files a batch took."""
-    return consumed.select(F.lit("consumed").alias("kind"), "feed", "name")
+    """Audit rows naming the source files a batch took, each with its arrival."""
+    return consumed.select(F.lit("consumed").alias("kind"), "feed", "name", "arrived_at")
 
 
 class _Timer:
@@ -180,7 +180,7 @@ def load_batch(
     rows that break a rule and load the rest). ``key_mode`` ``"lookup"`` joins
     the dimensions; ``"static"`` gives payments the literal code-list keys.
     A batch already committed is skipped, and so is a batch in which neither feed
-    has a row. ``consumed`` lists (feed, name) of the source files the batch took and
+    has a row. ``consumed`` lists (feed, name, arrived_at) of the source files the batch took and
     ``bad_lines`` the lines refused from them; both are committed with the batch, also
     when no line became a row. Older staging of this warehouse object is then retired.
     """

@@ -49,7 +49,7 @@ BAD_LINES = struct(
 AUDIT = struct(
     ("kind", STRING), ("feed", STRING), ("name", STRING), ("rows_read", LONG),
     ("rows_loaded", LONG), ("row_count", LONG), ("amount_total", AMOUNT),
-    ("key_high", LONG), ("seconds", DOUBLE), ("recorded_at", TS),
+    ("key_high", LONG), ("seconds", DOUBLE), ("arrived_at", TS), ("recorded_at", TS),
 )
 
 

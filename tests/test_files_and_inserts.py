@@ -80,6 +80,14 @@ def test_staged_batches_load_later_and_once(spark):
     assert got == {1: (1, 1, 0, 0), 2: (1, 1, 0, 0)}
 
 
+def test_a_copy_sent_again_in_a_later_batch_is_loaded(spark):
+    staging, wh = _warehouse(spark), _warehouse(spark)
+    for batch, day in ((2021, datetime.datetime(2021, 12, 31)), (2022, datetime.datetime(2022, 1, 2))):
+        extract(staging, spark.createDataFrame([("payments/a.csv", 1, GOOD, day)], SCHEMA), batch)
+    load_staged(staging, wh)
+    assert {r.batch_id: r.loaded for r in staged_load_report(staging, wh).collect()} == {2021: 1, 2022: 1}
+
+
 def test_new_members_are_numbered_in_value_order_above_the_old(spark):
     members = "dimension string, code string, fecha date"
     new = spark.createDataFrame([("g", c, None) for c in "zbya"] + [("m", "k", None)], members)
