@@ -1,7 +1,7 @@
 """Benchmark passages in training documents, found through a positional inverted index.
 
 Benchmark items are cut into windows of ``WIDTH`` words; a shorter item is one window. A
-count of the corpus ranks each window's terms, and only the rarest one's posting list is
+count of the corpus ranks each window's terms, and only the rarest ones' posting lists are
 read: most words of a document never leave the scan. A posting holds the document, the
 position and the terms around it, so the lists of the window's other terms are intersected
 at their offsets right there, without a second shuffle. The result has exact phrases, and
@@ -52,19 +52,30 @@ def benchmark_windows(benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
     )
 
 
-def rarest_terms(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """``windows`` with the term that the corpus holds least often and its offset.
+def rarest_terms(docs: DataFrame, windows: DataFrame, near: bool = True) -> DataFrame:
+    """``windows`` with the terms to look them up by, one row per term and offset.
 
-    A window with a term that the corpus lacks is kept for proximity matches by its rarest
-    term that does occur.
+    An exact match holds every term, so the one that the corpus holds least often finds it.
+    A proximity match may lack some terms: one more than that are looked up, at each of
+    their offsets. Terms that the corpus lacks count among them and need no look-up.
     """
     vocabulary = windows.select(F.explode("terms").alias("term")).select(F.lower("term").alias("term")).distinct()
     words = docs.select(F.explode(_terms(F.col("text"))).alias("word")).select(F.lower("word").alias("term"))
     counts = words.join(maybe_broadcast(vocabulary), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     placed = windows.select("phrase", F.posexplode("terms").alias("offset", "word")).select(
         "phrase", "offset", F.lower("word").alias("term"))
-    rarest = placed.join(counts, "term").groupBy("phrase").agg(F.min(F.struct("n", "offset", "term")).alias("rarest"))
-    return windows.join(rarest, "phrase").select("phrase", "terms", "items", "rarest.term", "rarest.offset")
+    ranked = (
+        placed.join(counts, "term", "left").groupBy("phrase", "term")
+        .agg(F.coalesce(F.max("n"), F.lit(0)).alias("n"), F.sort_array(F.collect_list("offset")).alias("offsets"))
+        .groupBy("phrase").agg(F.sort_array(F.collect_list(F.struct("n", "offsets", "term"))).alias("ranked"))
+    )
+    missing = F.size("ranked") - F.ceil(NEAR_SHARE * F.size("ranked")).cast("int") if near else F.lit(0)
+    chosen = ranked.select(
+        "phrase", F.transform("ranked", lambda r: r["term"]).alias("keys"),
+        F.explode(F.slice("ranked", 1, missing + 1)).alias("rare")).where("rare.n > 0")
+    offsets = F.col("rare.offsets") if near else F.slice("rare.offsets", 1, 1)
+    return windows.join(chosen, "phrase").select(
+        "phrase", "terms", "items", "keys", "rare.term", F.explode(offsets).alias("offset"))
 
 
 def postings(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
@@ -79,25 +90,27 @@ def postings(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
         F.slice("words", begin + 1, F.col("position") - begin + reach + 1).alias("around"))
 
 
-def matches(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
-    """Exact and proximity matches: doc_id, start, length, items, exact."""
+def matches(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH, near: bool = True) -> DataFrame:
+    """Exact and, with ``near``, proximity matches: doc_id, start, length, items, exact."""
     spark = docs.sparkSession
     path = new_work_dir(spark, "benchmark-windows")
-    rarest_terms(docs, benchmark_windows(benchmark, width)).write.parquet(path)
+    rarest_terms(docs, benchmark_windows(benchmark, width), near).write.parquet(path)
     windows = spark.read.parquet(path)
     index = postings(docs, windows.select("term").distinct(), width - 1 + SLACK)
+    if near:
+        index = index.withColumn("lowered", F.split(F.lower(F.array_join("around", " ")), " "))
     size, first = F.size("terms"), F.col("at") - F.col("offset")
     there = F.when(first >= 0, F.slice("around", F.greatest(first, F.lit(0)) + 1, size))
-    begin = F.greatest(first - SLACK, F.lit(0))
-    nearby = F.split(F.lower(F.array_join(F.slice("around", begin + 1, size + 2 * SLACK), " ")), " ")
-    shared = F.size(F.array_intersect(nearby, F.col("terms")))
-    return (
-        index.join(maybe_broadcast(windows), "term")
-        .select("doc_id", (F.col("position") - F.col("offset")).alias("start"), size.alias("length"), "items",
-                F.coalesce(_folded(F.array_join(there, " ")) == F.col("phrase"), F.lit(False)).alias("exact"),
-                (shared >= NEAR_SHARE * F.size(F.array_distinct("terms"))).alias("near"))
-        .where("exact or near").drop("near")
-    )
+    exact = F.coalesce(_folded(F.array_join(there, " ")) == F.col("phrase"), F.lit(False))
+    found = index.join(maybe_broadcast(windows), "term")
+    if near:
+        nearby = F.slice("lowered", F.greatest(first - SLACK, F.lit(0)) + 1, size + 2 * SLACK)
+        found = found.where(F.size(F.array_intersect(nearby, F.col("keys"))) >= NEAR_SHARE * F.size("keys"))
+    else:
+        found = found.where(exact)
+    found = found.select("doc_id", (F.col("position") - F.col("offset")).alias("start"), size.alias("length"),
+                         "items", exact.alias("exact"))
+    return found.distinct() if near else found  # several terms may find one place
 
 
 def _covered(spans: Column) -> Column:
@@ -131,5 +144,5 @@ def leak_report(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> Da
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
     """The documents that hold no window of the benchmark; columns stay."""
-    leaks = matches(docs, benchmark, width).where("exact").select(F.col("doc_id").alias("hit_id")).distinct()
+    leaks = matches(docs, benchmark, width, near=False).select(F.col("doc_id").alias("hit_id")).distinct()
     return docs.join(leaks, docs["doc_id"].eqNullSafe(F.col("hit_id")), "left_anti")
