@@ -119,11 +119,23 @@ class Scanner:
                 elif not reached:
                     start, fresh = end - size, size
                 chain[k] = words + fresh, start, end, at
-                share = (words + fresh) / len(self.tokens[k])
-                if share > best.get(k, (0,))[0]:
-                    best[k] = min(share, 1.0), start, end
+                share = min((words + fresh) / len(self.tokens[k]), 1.0)
+                before = best.get(k, (0.0, 0, 0))
+                if (share, start - end) > (before[0], before[1] - before[2]):  # of equal shares the closer text
+                    best[k] = share, start, end
         return best
 
+    def closest(self, found: dict[int, tuple[float, int, int]]) -> set[tuple[int, int, str]]:
+        """Word range and label of the passages covered well enough. Where licences share
+        most of a notice, only the one that has more of its words stays."""
+        well = [(round(share * len(self.tokens[k])), share, a, b, self.labels[k])
+                for k, (share, a, b) in found.items() if share >= MIN_COVERED]
+        kept: list[tuple[int, int, str]] = []
+        for _, _, a, b, label in sorted(well, key=lambda x: (-x[0], -x[1])):
+            if all(label == other or 2 * (min(b, d) - max(a, c)) <= b - a for c, d, other in kept):
+                kept.append((a, b, label))
+        return set(kept)
+
 
 _scanner: list[Scanner] = []
 
@@ -153,7 +165,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for d, runs in _long_runs(scanner, words, hashes).items():
             found = scanner.covered(runs)
             score[d] = max(share for share, _, _ in found.values())
-            well = {(a, b, scanner.labels[k]) for k, (share, a, b) in found.items() if share >= MIN_COVERED}
+            well = scanner.closest(found)
             labels[d] |= {label for _, _, label in well}
             spans[d] = ",".join(f"{label}:{a}:{b}" for a, b, label in sorted(well))
         none = last < 0
