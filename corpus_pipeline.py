@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-``run(spark, tables)`` applies ``STAGES`` in order to the documents table. Each stage is a
-function of (spark, docs, tables) whose result is written as Parquet and read again as the
+``run(spark, tables_dir)`` applies ``STAGES`` in order to the documents table. Each stage is a
+function of (spark, docs, tables_dir) whose result is written as Parquet and read again as the
 next one's documents. All but the last keep the columns of documents.
 """
 
@@ -22,27 +22,27 @@ def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-def clean_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+def clean_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cuts failing lines and drops documents that are too short, repetitive or mostly cut."""
     return _recounted(line_quality.clean_documents(docs))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates."""
     return near_duplicates.one_of_each(docs)
 
 
-def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    return benchmark_leaks.without_leaks(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
+    return benchmark_leaks.without_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
 
 
-def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replaces secrets by a mark; no document goes."""
     return _recounted(secret_scan.masked(docs))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Packs the remaining texts as token ids."""
     return online_packing.pack(docs, tokenizer())
 
@@ -56,12 +56,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables: str) -> DataFrame:
-    """The packed sequences of the documents in ``tables``; each stage's result stays
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The packed sequences of the documents in ``tables_dir``; each stage's result stays
     under the shared checkpoint folder, so a failed run can be looked into."""
     base = new_work_dir(spark, "corpus")
-    docs = documents(spark, tables)
+    docs = documents(spark, tables_dir)
     for k, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables).write.parquet(f"{base}/{k}")
+        stage(spark, docs, tables_dir).write.parquet(f"{base}/{k}")
         docs = spark.read.parquet(f"{base}/{k}")
     return docs
