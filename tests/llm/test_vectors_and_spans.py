@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starload.llm import char_tagger, fill_in_middle, hard_negatives, personal_data
+from starload.llm import char_tagger, fill_in_middle, hard_negatives, jobs, personal_data
 from starload.llm.strassen import product
 
 
@@ -173,6 +173,17 @@ def test_personal_data_of_odd_texts(spark):
     assert personal_data.find_personal_data(texts.limit(0), model).count() == 0
 
 
+def test_counts_of_personal_data(spark, small):
+    texts = {r.doc_id: r.text for r in jobs.documents(spark, small).collect()}
+    for r in jobs.personal_spans(spark, small).collect():
+        spans = plain_spans(texts.pop(r.doc_id))
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [[s[0] for s in spans].count(k) for k in personal_data.KINDS]
+        listed = [":".join(map(str, s)) for s in spans]
+        assert r.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(r.spans.split(","))
+    assert not texts
+
+
 def test_windows_agree_on_long_spans():
     text = "x" * 90 + " 10.11.12.13 " + "y" * 50
     pieces = [(2.0, ("ip", 91, 96)), (5.0, ("ip", 91, 102)), (1.0, ("phone", 94, 102))]
