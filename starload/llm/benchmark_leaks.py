@@ -18,7 +18,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.columns import let
+from starload.llm.columns import let, row_key
 from starload.operators.joins import maybe_broadcast
 from starload.session import new_work_dir
 
@@ -143,6 +143,8 @@ def leak_report(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> Da
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
-    """The documents that hold no window of the benchmark; columns stay."""
-    leaks = matches(docs, benchmark, width, near=False).select(F.col("doc_id").alias("hit_id")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(F.col("hit_id")), "left_anti")
+    """The documents that hold no window of the benchmark; columns stay. Each row is judged by
+    its own text, whether or not it has a doc_id of its own."""
+    key = row_key(docs)
+    leaks = matches(docs.select(key.alias("doc_id"), "text"), benchmark, width, near=False).select("doc_id").distinct()
+    return docs.join(leaks.alias("leak"), key == F.col("leak.doc_id"), "left_anti")

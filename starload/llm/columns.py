@@ -32,3 +32,9 @@ def word_list(text: Column) -> Column:
 def int_range(first: Column, last: Column) -> Column:
     """first .. last, empty when last is smaller."""
     return F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+
+
+def row_key(df: DataFrame) -> Column:
+    """A key for each row's doc_id and text together. Rows may share a doc_id, or have none;
+    only rows that are equal in both share a key."""
+    return F.xxhash64(df["doc_id"].isNull(), df["doc_id"], df["text"].isNull(), df["text"])

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.llm.columns import row_key
 from starload.llm.components import smallest_reachable
 from starload.llm.words import Words, mixed, read_words, run_hashes, slices
 from starload.operators.joins import maybe_broadcast
@@ -260,6 +261,25 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE, percent: int = PERCEN
 
 
 def one_of_each(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """The document with the smallest doc_id of each component; columns stay."""
-    spare = near_duplicates(docs, width, percent).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each component, the one with the smallest doc_id; columns stay.
+
+    Rows are told apart by doc_id and text together. Of rows equal in both, one stays, and
+    a document without an id is kept only if its whole component has none. Texts without
+    words link with nothing and stay.
+    """
+    key = row_key(docs)
+    told = near_duplicates(docs.select(key.alias("doc_id"), "text"), width, percent).select(
+        F.col("doc_id").alias("key"), "component_id")
+    ids = docs.select(key.alias("key"), F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", key.alias("key")).alias("id"))
+    rows = told.groupBy("key").agg(F.first("component_id").alias("component_id")).join(
+        ids.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.first("id").alias("id")), "key")
+    best = rows.groupBy("component_id").agg(F.min(F.struct("id", "n")).alias("best")).select(
+        F.col("best.id.key").alias("key"), F.col("best.n").alias("n"))
+    path = new_work_dir(docs.sparkSession, "kept-documents")
+    best.write.parquet(path)
+    best = docs.sparkSession.read.parquet(path)
+
+    def those(kept: DataFrame) -> DataFrame:
+        return docs.join(kept.select("key").alias("kept"), key == F.col("kept.key"), "left_semi")
+
+    return those(best.where("n = 1")).unionByName(those(best.where("n > 1")).dropDuplicates(["doc_id", "text"]))

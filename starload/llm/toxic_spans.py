@@ -8,7 +8,8 @@ forward-backward over whole texts; marginals give each document a score and the
 of its toxic spans.
 
 A null or empty text has no tokens and gets the score of a text without toxic words.
-Repeated rows are scored alike, each by itself.
+Repeated rows are scored alike, each by itself. Without a document that is labelled toxic
+nothing is known to be toxic, and every score is next to 0. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from starload.llm.words import TERM, Words, read_words, slices
 
 # Labelled documents read for training, at most, per label. They are picked by a hash of
-# their id and read whole; the driver holds them.
+# their id and read whole; the driver holds them. Longer texts are not used for training.
 TRAINING_DOCUMENTS = 1500
+TRAINING_BYTES = 1 << 16
 BUCKETS = 1 << 18
 PREFIXES = (None, 4, 5, 6)
 STEPS = 25
@@ -165,6 +167,8 @@ def token_labels(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
 def fit_rows(texts: list[str | None], labels: list[int]) -> Model:
     """The model for labelled texts."""
     words, toxic = Tokens.of(texts), np.array(labels, int) == 1
+    if not toxic.any():
+        return Model(np.zeros(BUCKETS * len(PREFIXES), np.float32), -30.0, np.zeros((2, 2)), (-30.0, 0.0))
     found = words.found
     y = token_labels(words, toxic).astype(float)
     size, n = BUCKETS * len(PREFIXES), max(1, len(y))
@@ -219,7 +223,8 @@ def fit(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) ->
     rows = labels.where(F.col("toxic").isNotNull()).select("doc_id", (F.col("toxic") == 1).cast("int").alias("toxic"))
     some = [rows.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit) for y in (0, 1)]
     picked = F.broadcast(some[0].union(some[1]))  # at most 2 * limit ids
-    read = docs.select("doc_id", "text").join(picked, "doc_id").collect()
+    short = F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAINING_BYTES
+    read = docs.select("doc_id", "text").where(short).join(picked, "doc_id").collect()
     read.sort(key=lambda r: (r["toxic"], r["doc_id"], r["text"] or ""))
     return fit_rows([r["text"] for r in read], [r["toxic"] for r in read])
 
