@@ -1,8 +1,8 @@
 """Line-first cleaning of documents.
 
-Each line is judged by itself. A line goes when it is mostly marks (punctuation rule),
-a row of menu entries (navigation rule), or a stock phrase of web pages (boilerplate
-rule). A document is then rejected when it has too few words, repeats itself, or lost
+Each line is judged by itself. A line goes when its words end in runs of marks (punctuation
+rule), when it is a row of menu entries (navigation rule), or when it is a stock phrase of
+web pages (boilerplate rule). A document is then rejected when it has too few words, repeats itself, or lost
 too much of its text. Everything is a column expression: no shuffle and no Python.
 
 A null or empty text has no words and is rejected. Repeated rows are judged alike, each
@@ -21,14 +21,21 @@ MAX_REPEATED_PERCENT = 20
 MAX_LOST = 0.5
 
 SYMBOLS = r"[#*$%&|<>]"
-# Runs of symbols or of closing marks ("###", "!!"); prose has few of them per word
-MARKS = r"[#*$%&<>_=~^]+|[!?,;:]{2,}|\.{4,}"
-SEPARATORS = "[|»›•·]"
-BOILERPLATE = (
-    r"(?i)\b(all rights reserved|terms of (use|service)|privacy policy|cookie (policy|settings)"
-    r"|(accept|uses?|enable) (all )?cookies|enable javascript|javascript is (disabled|required)"
-    r"|click here|read more|sign up for|subscribe to our|skip to (main )?content|back to top"
-    r"|lorem ipsum|share (this|on) (page|facebook|twitter))\b"
+# Words that end in a run of symbols or of exclamation and question marks ("now!!", "the%%%").
+# Code and Markdown hold such marks too, but between words or around them.
+MARKED_WORD = r"[\p{L}\p{N}.,](?:[#*$%&]{3,}|[!?]{2,})(?=[\x20\x09-\x0D]|$)"
+SEPARATOR = r"[|»›•·](?=[\x20\x09-\x0D]|$)"
+# What web pages say about themselves, in a line of this many words at most
+NOTICE = (
+    r"(?i)\b(all rights reserved|(uses?|using|accept|enable|allow) (all )?cookies|enable javascript"
+    r"|javascript is (disabled|required)|(sign up for|subscribe to) (our|the) newsletter|lorem ipsum)\b"
+)
+NOTICE_WORDS = 20
+# A line that is nothing but labels of links
+LINK_LABELS = (
+    r"(?i)^[^\p{L}]*+(?:(?:terms (?:of|and) (?:use|service|conditions)|privacy policy|cookie (?:policy|settings)"
+    r"|click here|read more|skip to (?:main )?content|back to top|share (?:this|on) (?:page|facebook|twitter)"
+    r"|home|about(?: us)?|contact(?: us)?|log ?in|sign (?:in|up)|menu|search)(?!\p{L})[^\p{L}]*+)++$"
 )
 
 REPORT = (
@@ -39,13 +46,20 @@ REPORT = (
 
 
 def bad_line(line: Column) -> Column:
-    """Whether a line breaks one of the three line rules."""
+    """Whether a line breaks one of the three line rules.
+
+    Punctuation: two or more words, and a quarter of all, end in runs of marks. Navigation:
+    a row of short entries between separators, unless it is a table row or an assignment.
+    Boilerplate: a short notice of a web page, or link labels and nothing else. Headings,
+    code, and sentences that use such marks or mention such phrases are no match.
+    """
     spaces = F.regexp_count(line, F.lit(BLANK)) + 1
+    marked, separators = F.regexp_count(line, F.lit(MARKED_WORD)), F.regexp_count(line, F.lit(SEPARATOR))
     return (
-        (F.regexp_count(line, F.lit(MARKS)) * 4 >= spaces)
-        | ((F.regexp_count(line, F.lit(SEPARATORS)) >= 2)
-           & (F.regexp_count(line, F.lit(SEPARATORS)) * 4 >= spaces))
-        | (line.rlike(BOILERPLATE) & (spaces <= 30))
+        ((marked >= 2) & (marked * 4 >= spaces))
+        | ((separators >= 2) & (separators * 4 >= spaces) & ~line.startswith("|") & ~line.contains("="))
+        | ((spaces <= NOTICE_WORDS) & line.rlike(NOTICE))
+        | line.rlike(LINK_LABELS)
     )
 
 
