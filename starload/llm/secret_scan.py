@@ -46,6 +46,7 @@ RULES = (
 )
 BASE = ("assign", "access", "hex")
 MASK = "[secret]"
+CHECKSUM_LENGTHS = (32, 40, 64)  # hexadecimal digits of MD5, SHA-1 and SHA-256
 
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
@@ -129,11 +130,20 @@ def secret_report(docs: DataFrame) -> DataFrame:
         written(of(*BASE)).alias("base_spans"), written(F.col("spans")).alias("spans"))
 
 
+def worth_masking(kind: Column, value: Column) -> Column:
+    """All secrets but hexadecimal strings that are more likely plain numbers, words, or the
+    checksums by which commits and files are named."""
+    named = F.length(value).isin(*CHECKSUM_LENGTHS)
+    return (kind != "hex") | (value.rlike("[0-9]") & value.rlike("[a-f]") & ~named)
+
+
 def masked(docs: DataFrame) -> DataFrame:
-    """The documents with each secret in ``text`` replaced by ``MASK``; other columns stay."""
+    """The documents with each secret that is ``worth_masking`` replaced by ``MASK`` in
+    ``text``; other columns stay."""
     text = F.col("row.text")
+    spans = F.filter("spans", lambda s: worth_masking(s["kind"], F.substring(text, s["start"] + 1, s["end"] - s["start"])))
     cut = F.aggregate(
-        "spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
+        spans, F.struct(F.lit("").alias("out"), F.lit(0).alias("at")),
         lambda a, s: F.struct(
             F.when(s["start"] >= a["at"],
                    F.concat(a["out"], F.substring(text, a["at"] + 1, s["start"] - a["at"]), F.lit(MASK)))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starload.llm import benchmark_leaks, near_duplicates, repeated_passages, toxic_spans
+from starload.llm import benchmark_leaks, near_duplicates, repeated_passages, secret_scan, toxic_spans
 
 PASSAGE = " ".join(f"passage{i}" for i in range(25))
 OTHER = " ".join(f"other{i}" for i in range(30))
@@ -81,3 +81,15 @@ def test_empty_tables(spark, rows):
                benchmark_leaks.without_leaks(none, items), benchmark_leaks.leak_report(none, items)):
         assert df.count() == 0
     assert benchmark_leaks.without_leaks(rows, items.where(F.lit(False))).count() == rows.count()
+
+
+def test_masking_leaves_numbers_and_checksums(spark):
+    # credentials made up for the test
+    texts = {
+        "order 1234567890123456 is late": "order 1234567890123456 is late",
+        f"fixed in {'0a1b2c3d' * 5}": f"fixed in {'0a1b2c3d' * 5}",
+        "key ae93e105146691ae697923a2, token=abcdefgh12345678": f"key {secret_scan.MASK}, {secret_scan.MASK}",
+    }
+    docs = spark.createDataFrame([(None, t, "x") for t in texts], "doc_id long, text string, spans string")
+    got = secret_scan.masked(docs)
+    assert got.columns == docs.columns and {r.text for r in got.collect()} == set(texts.values())
