@@ -46,7 +46,7 @@ RULES = (
 )
 BASE = ("assign", "access", "hex")
 MASK = "[secret]"
-CHECKSUM_LENGTHS = (32, 40, 64)  # hexadecimal digits of MD5, SHA-1 and SHA-256
+CHECKSUM_LENGTHS = (40, 64)  # hexadecimal digits of SHA-1 and SHA-256; keys often have 32
 
 SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
