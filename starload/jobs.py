@@ -153,16 +153,12 @@ def staging_rotation(spark: SparkSession, tables_dir: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     from starload.functions import utc_date
-    from starload.plans.stages import rotate_staging, staging_state
+    from starload.plans.stages import load_in_order, staging_state
 
-    payments, _ = read_feeds(spark, tables_dir)
-    month = (F.year(utc_date("arrived_at")) * 100 + F.month(utc_date("arrived_at"))).cast("long")
-    keyed = payments.withColumn("_batch", month)
-    batch_ids = sorted(r[0] for r in keyed.select("_batch").distinct().collect())
+    payments, chargebacks = read_feeds(spark, tables_dir)
+    month = F.year(utc_date("arrived_at")) * 100 + F.month(utc_date("arrived_at"))
     wh = Warehouse(spark, new_work_dir(spark, "rotation"))
-    rotate_staging(
-        wh, "stg_payments", [(b, keyed.where(F.col("_batch") == b).drop("_batch")) for b in batch_ids]
-    )
+    load_in_order(wh, payments, chargebacks.limit(0), month)
     return staging_state(wh, "stg_payments").select("status", "batch_id", "payment_id")
 
 
@@ -532,3 +528,76 @@ def file_arrival_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     from starload.plans.feed_reports import file_arrival_gaps as gaps
 
     return gaps(*read_feeds(spark, tables_dir))
+
+
+# -- upkeep of a warehouse ---------------------------------------------------------
+
+
+def current_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per payment, brought up to date by one batch per year of arrival."""
+    from pyspark.sql import functions as F
+
+    from starload.functions import utc_date
+    from starload.plans import current
+    from starload.plans.stages import in_batches
+
+    wh = Warehouse(spark, new_work_dir(spark, "current"))
+    payments, _ = read_feeds(spark, tables_dir)
+    for batch_id, (rows,) in in_batches([payments], F.year(utc_date("arrived_at"))):
+        current.update_current(wh, rows, batch_id)
+    return current.current_payments(wh)
+
+
+def restated_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments and amounts per month as they stood when it closed, and as they stand now."""
+    from starload.plans import current
+
+    return current.restated_month_totals(read_feeds(spark, tables_dir)[0])
+
+
+def compact_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both feeds loaded year by year of arrival, the small files then merged; what each batch
+    left in each star table, as read afterwards."""
+    from pyspark.sql import functions as F
+
+    from starload.functions import utc_date
+    from starload.plans.compact import compact, rows_by_batch
+    from starload.plans.stages import load_in_order
+
+    wh = Warehouse(spark, new_work_dir(spark, "compacted"))
+    load_in_order(wh, *read_feeds(spark, tables_dir), F.year(utc_date("arrived_at")))
+    compact(wh)
+    return rows_by_batch(wh)
+
+
+def quarantine_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined rows after gateway codes of up to 30 characters have been allowed."""
+    from starload.model import FEEDS
+    from starload.plans import replay
+
+    wh = loaded_star(spark, tables_dir)
+    return replay.replay_report(wh, replay.replay_quarantine(wh, replay.with_width(FEEDS, "gateway_code", 30)))
+
+
+def chargeback_payment_link_in_star(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chargebacks fact rows linked to the payments fact rows that they repeat."""
+    from starload.plans.disputes import write_links
+
+    return write_links(loaded_star(spark, tables_dir))
+
+
+def undeclared_feed_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns of feeds without a declared schema, staged under the types inferred."""
+    from starload.plans.undeclared import stage_undeclared
+
+    return stage_undeclared(Warehouse(spark, new_work_dir(spark, "undeclared")), _lines(spark, tables_dir))
+
+
+def legacy_star_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The payments fact of an older warehouse without the rows that repeated dates caused."""
+    from starload.operators import columns
+    from starload.plans.legacy import repair_star
+
+    dates = columns.date_members(_table(spark, tables_dir, "dim_members"))
+    fact = columns.date_key_join(read_feeds(spark, tables_dir)[0], dates)
+    return repair_star(fact, dates, new_work_dir(spark, "repaired"))

@@ -9,6 +9,8 @@ audit rows and the commit row go last, and readers see only committed attempts.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
@@ -22,14 +24,19 @@ from starload.model import (
     DIM_DATE,
     FACT_CHARGEBACKS,
     FACT_PAYMENTS,
+    FACTS,
+    FEEDS,
     PAYMENTS,
     STAR_TABLES,
+    CodeDimension,
+    DateDimension,
+    FactSpec,
     FeedSpec,
 )
 from starload.operators.dimensions import existing_members, member_candidates, with_date_parts
 from starload.operators.facts import Lookups, chargeback_fact_rows, key_order, payment_fact_rows
 from starload.operators.keys import assign_member_keys, dense_keys
-from starload.operators.quality import VIOLATIONS, cut_widths, is_valid
+from starload.operators.quality import VIOLATIONS, cut_widths, flag, is_valid
 from starload.plans.warehouse import AMOUNT, Warehouse
 from starload.session import new_work_dir
 
@@ -86,6 +93,14 @@ def quarantine_rows(flagged: DataFrame, feed: FeedSpec) -> DataFrame:
     )
 
 
+def member_rows(new: DataFrame, dim: CodeDimension | DateDimension) -> DataFrame:
+    """The table rows of one dimension's new members."""
+    rows = new.where(F.col("dimension") == dim.member)
+    if isinstance(dim, DateDimension):
+        return with_date_parts(rows.select(F.col("key").alias(dim.key), F.col("fecha").alias(dim.value)))
+    return rows.select(F.col("key").alias(dim.key), F.col("code").alias(dim.value))
+
+
 def undated_rows(valid: DataFrame, feed: FeedSpec) -> DataFrame:
     """Valid rows without a payment date: rejected, never failing the batch."""
     return valid.where(F.col("payment_date").isNull()).select(
@@ -148,12 +163,12 @@ class _Timer:
 
 
 def _write_observed(wh: Warehouse, table: str, df: DataFrame, batch_id: int, attempt: str,
-                    has_amount: bool) -> tuple[int, object]:
+                    has_amount: bool, only_generation: bool = False) -> tuple[int, object]:
     obs = Observation(f"{table}_{attempt[:8]}")
     metrics = [F.count(F.lit(1)).alias("rows")]
     if has_amount:
         metrics.append(F.sum(amount_decimal()).alias("amount"))
-    wh.write(table, df.observe(obs, *metrics), batch_id, attempt)
+    wh.write(table, df.observe(obs, *metrics), batch_id, attempt, only_generation)
     got = obs.get
     amount = got.get("amount")
     if amount is not None and abs(amount) >= 10 ** (AMOUNT.precision - AMOUNT.scale):
@@ -161,6 +176,14 @@ def _write_observed(wh: Warehouse, table: str, df: DataFrame, batch_id: int, att
     return int(got.get("rows", 0) or 0), amount
 
 
+def together(steps: dict[str, Callable[[], tuple[int, object]]]) -> dict[str, tuple[int, object]]:
+    """Results of steps that do not depend on each other, run side by side: the jobs of a
+    small batch are too short to fill a cluster one by one."""
+    with ThreadPoolExecutor(max_workers=max(1, len(steps))) as pool:
+        running = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: result.result() for name, result in running.items()}
+
+
 def load_batch(
     wh: Warehouse,
     payments: DataFrame,
@@ -171,6 +194,9 @@ def load_batch(
     key_mode: str = "lookup",
     consumed: DataFrame | None = None,
     bad_lines: DataFrame | None = None,
+    rules: Sequence[FeedSpec] = FEEDS,
+    replaced: Sequence[str] = (),
+    file_kind: str = "file",
 ) -> BatchResult:
     """Load one batch of both feeds into the warehouse.
 
@@ -182,7 +208,12 @@ def load_batch(
     A batch already committed is skipped, and so is a batch in which neither feed
     has a row. ``consumed`` lists (feed, name, arrived_at) of the source files the batch took and
     ``bad_lines`` the lines refused from them; both are committed with the batch, also
-    when no line became a row. Older staging of this warehouse object is then retired.
+    when no line became a row. Staging holds only the batch being loaded, whichever run
+    staged the one before.
+
+    ``rules`` are the feeds' declarations that the rows are held to, the payments' first.
+    ``replaced`` names tables whose earlier rows the batch's own replace, and ``file_kind`` the
+    kind of the audit rows that count its rows per file.
     """
     if on_violation not in ("fail", "quarantine"):
         raise ValueError(f"on_violation must be 'fail' or 'quarantine', not {on_violation!r}")
@@ -196,10 +227,11 @@ def load_batch(
     tables: dict[str, tuple[int, object]] = {}
 
     with timer.stage("extract"):
-        for feed, df in ((PAYMENTS, payments), (CHARGEBACKS, chargebacks)):
-            tables[feed.staging_table] = _write_observed(
-                wh, feed.staging_table, df, batch_id, attempt, has_amount=True
-            )
+        tables |= together({
+            feed.staging_table: lambda feed=feed, df=df: _write_observed(
+                wh, feed.staging_table, flag(df, feed), batch_id, attempt, True, only_generation=True)
+            for feed, df in zip(rules, (payments, chargebacks))
+        })
 
         def staged(feed: FeedSpec) -> DataFrame:
             return wh.read_all(feed.staging_table).where(
@@ -217,22 +249,21 @@ def load_batch(
         return BatchResult(batch_id, attempt, skipped=True, tables=tables, seconds=timer.seconds)
 
     with timer.stage("transform"):
-        stg_c = transform_to_cube(wh, stg_c)
-        fp, fc = stg_p, stg_c
-        bad = quarantine_rows(fp, PAYMENTS).unionByName(quarantine_rows(fc, CHARGEBACKS))
-        if on_violation == "fail":
-            if bad.limit(1).count() > 0:
-                raise ViolationError(
-                    f"batch {batch_id} has rows that break declared rules; "
-                    "load with on_violation='quarantine' to divert them"
-                )
-            tables["quarantine"] = (0, None)
-        else:
-            tables["quarantine"] = _write_observed(wh, "quarantine", bad, batch_id, attempt, True)
-        vp = cut_widths(fp.where(is_valid()), PAYMENTS)
-        vc = cut_widths(fc.where(is_valid()), CHARGEBACKS)
+        # quarantined rows keep the values they arrived with
+        bad = quarantine_rows(stg_p, PAYMENTS).unionByName(quarantine_rows(stg_c, CHARGEBACKS))
+        fp, fc = stg_p, transform_to_cube(wh, stg_c)
+        if on_violation == "fail" and bad.limit(1).count() > 0:
+            raise ViolationError(
+                f"batch {batch_id} has rows that break declared rules; "
+                "load with on_violation='quarantine' to divert them"
+            )
+        vp = cut_widths(fp.where(is_valid()), rules[0])
+        vc = cut_widths(fc.where(is_valid()), rules[1])
         rejects = undated_rows(vp, PAYMENTS).unionByName(undated_rows(vc, CHARGEBACKS))
-        tables["rejects"] = _write_observed(wh, "rejects", rejects, batch_id, attempt, True)
+        tables |= together({
+            "quarantine": lambda: _write_observed(wh, "quarantine", bad, batch_id, attempt, True),
+            "rejects": lambda: _write_observed(wh, "rejects", rejects, batch_id, attempt, True),
+        })
 
     with timer.stage("load"):
         specs = {DIM_DATE.member: DIM_DATE, **{d.member: d for d in CODE_DIMENSIONS}}
@@ -242,31 +273,35 @@ def load_batch(
             member_candidates(vp, vc), existing, {d.member: d.reserved for d in CODE_DIMENSIONS},
             scratch=f"{scratch}/members",
         ).checkpoint(eager=True)
-        for member, dim in specs.items():
-            rows = new.where(F.col("dimension") == member)
-            if dim is DIM_DATE:
-                rows = with_date_parts(
-                    rows.select(F.col("key").alias(dim.key), F.col("fecha").alias(dim.value))
-                )
-            else:
-                rows = rows.select(F.col("key").alias(dim.key), F.col("code").alias(dim.value))
-            tables[dim.table] = _write_observed(wh, dim.table, rows, batch_id, attempt, False)
+        grown = {r.dimension for r in new.select("dimension").distinct().collect()}
+        tables |= {dim.table: (0, None) for dim in specs.values()}
+        tables |= together({
+            specs[m].table: lambda dim=specs[m]: _write_observed(
+                wh, dim.table, member_rows(new, dim), batch_id, attempt, False)
+            for m in specs if m in grown
+        })
         lookups = Lookups(existing.unionByName(new))
 
         dated_p = vp.where(F.col("payment_date").isNotNull())
         dated_c = vc.where(F.col("payment_date").isNotNull())
-        key_high = {}
-        for spec, rows in (
-            (FACT_PAYMENTS, payment_fact_rows(dated_p, lookups, static=key_mode == "static")),
-            (FACT_CHARGEBACKS, chargeback_fact_rows(dated_c, lookups)),
-        ):
-            base = wh.key_high(spec.table)
+        bases = {spec.table: wh.key_high(spec.table) for spec in FACTS}
+
+        def load_fact(spec: FactSpec, rows: DataFrame) -> tuple[int, object]:
             staged_rows = tables[spec.feed.staging_table][0]
-            keyed = dense_keys(rows, key_order(spec), spec.key, base=base,
+            if not staged_rows:
+                return 0, None
+            keyed = dense_keys(rows, key_order(spec), spec.key, base=bases[spec.table],
                                partitions=key_partitions(wh.spark, staged_rows),
                                scratch=f"{scratch}/{spec.table}")
-            tables[spec.table] = _write_observed(wh, spec.table, keyed, batch_id, attempt, True)
-            key_high[spec.table] = base + tables[spec.table][0]
+            return _write_observed(wh, spec.table, keyed, batch_id, attempt, True)
+
+        tables |= together({
+            FACT_PAYMENTS.table: lambda: load_fact(
+                FACT_PAYMENTS, payment_fact_rows(dated_p, lookups, static=key_mode == "static")),
+            FACT_CHARGEBACKS.table: lambda: load_fact(
+                FACT_CHARGEBACKS, chargeback_fact_rows(dated_c, lookups)),
+        })
+        key_high = {t: base + tables[t][0] for t, base in bases.items()}
 
     with timer.stage("audit"):
         audit_rows = [
@@ -277,13 +312,15 @@ def load_batch(
         audit_rows += [
             {"kind": "stage", "name": s, "seconds": float(sec)} for s, sec in timer.seconds.items()
         ]
-        files = file_audit(fp, PAYMENTS).unionByName(file_audit(fc, CHARGEBACKS))
+        files = file_audit(fp, PAYMENTS).unionByName(file_audit(fc, CHARGEBACKS)).withColumn(
+            "kind", F.lit(file_kind))
         if consumed is not None:
             files = files.unionByName(consumed_rows(consumed), allowMissingColumns=True)
         if bad_lines is not None:
             wh.write("bad_lines", bad_lines, batch_id, attempt)
+        if replaced:
+            wh.reset(list(replaced), batch_id, attempt)
         _commit(wh, batch_id, attempt, audit_rows, files)
-        wh.retire_staging()
         # the numbered rows are in the fact tables now
         folder, fs = wh._fs_path(scratch)
         fs.delete(folder, True)

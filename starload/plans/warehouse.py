@@ -7,6 +7,11 @@ audit table, which is written last. Readers keep rows of committed
 retry under the same batch id writes with dynamic partition overwrite, which
 replaces what the failed attempt left. A committed batch is never loaded again,
 so replaying a batch changes nothing. One writer per warehouse.
+
+Two small tables let committed rows give way to others without being touched. A row in
+``resets`` says that a batch holds a whole table anew: readers then pass over the rows of
+earlier batches, from the moment that batch commits. A row in ``merges`` says that a batch's
+rows of a table now stand in a merged folder, where few large files hold many batches.
 """
 
 from __future__ import annotations
@@ -26,6 +31,7 @@ from starload.model import (
     staged_schema,
     struct,
 )
+from starload.session import new_work_dir
 
 LONG, STRING, DOUBLE, TS = T.LongType(), T.StringType(), T.DoubleType(), T.TimestampType()
 AMOUNT = T.DecimalType(18, 2)
@@ -72,6 +78,8 @@ TABLES: dict[str, T.StructType] = {
     "bad_lines": BAD_LINES,
     "load_audit": AUDIT,
     "commit_log": struct(("committed_at", TS)),
+    "resets": struct(("table_name", STRING)),
+    "current_payments": struct(*((f.name, f.dataType) for f in staged_schema(PAYMENTS)), ("rows_seen", LONG)),
     "daily_totals": struct(
         ("fecha", T.DateType()), ("currency_code", STRING), ("payments", LONG),
         ("amount_total", AMOUNT),
@@ -83,6 +91,12 @@ TABLES: dict[str, T.StructType] = {
 
 STAGED_FEEDS = {PAYMENTS.staging_table: PAYMENTS, CHARGEBACKS.staging_table: CHARGEBACKS}
 
+# Tables of which a batch may hold a new version
+RESETTABLE = ("quarantine", "current_payments")
+# Tables whose small files can be merged: all that keep the rows of every batch
+MERGEABLE = (*STAR_TABLES, "quarantine", "rejects", "bad_lines", "load_audit", "commit_log")
+MERGES = struct(("table_name", STRING), ("merge_id", STRING), ("batch_id", LONG), ("attempt", STRING))
+
 BATCH_COLUMNS = (T.StructField("attempt", STRING), T.StructField("batch_id", LONG))
 
 
@@ -92,7 +106,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._written_staging: dict[str, set[int]] = {}
 
     # -- storage ---------------------------------------------------------------
     def path(self, table: str) -> str:
@@ -119,14 +132,39 @@ class Warehouse:
         fs.mkdirs(path)
         return True
 
-    def read_all(self, table: str) -> DataFrame:
-        """Every row on storage, committed or not."""
+    def stored(self, table: str) -> DataFrame:
+        """The rows in a table's own folder."""
         if not self.exists(table):
             return self.spark.createDataFrame([], self.schema(table))
         return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
 
-    def write(self, table: str, df: DataFrame, batch_id: int, attempt: str) -> None:
-        """Write ``df`` as the rows of one batch, replacing that batch's partition."""
+    def read_all(self, table: str) -> DataFrame:
+        """Every row on storage, committed or not, wherever it stands."""
+        rows = self.stored(table)
+        if table not in MERGEABLE or not self.exists("merges"):
+            return rows
+        merges = self.merges().where(F.col("table_name") == table).drop("table_name")
+        batch = ["batch_id", "attempt"]
+        merged = self.spark.read.schema(
+            T.StructType([*self.schema(table).fields, T.StructField("merge_id", STRING)])
+        ).parquet(self.merged_path(table)) if self.exists(f"merged/{table}") else None
+        rows = rows.join(merges.select(*batch), batch, "left_anti").select(*rows.columns)
+        if merged is None:
+            return rows
+        return rows.unionByName(
+            merged.join(merges, ["merge_id", *batch], "left_semi").select(*rows.columns))
+
+    def merges(self) -> DataFrame:
+        """(table_name, merge_id, batch_id, attempt) of the rows that merged folders hold."""
+        return self.spark.read.schema(MERGES).parquet(self.path("merges"))
+
+    def merged_path(self, table: str) -> str:
+        return self.path(f"merged/{table}")
+
+    def write(self, table: str, df: DataFrame, batch_id: int, attempt: str,
+              only_generation: bool = False) -> None:
+        """Write ``df`` as the rows of one batch, replacing that batch's partition, or with
+        ``only_generation`` all that the table held."""
         cols = TABLES[table].fieldNames()
         if table in STAGED_FEEDS and "violations" not in df.columns:
             from starload.operators.quality import flag
@@ -138,12 +176,15 @@ class Warehouse:
         )
         (
             out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "static" if only_generation else "dynamic")
             .partitionBy("batch_id")
             .parquet(self.path(table))
         )
-        if table.startswith("stg_"):
-            self._written_staging.setdefault(table, set()).add(batch_id)
+
+    def reset(self, tables: list[str], batch_id: int, attempt: str) -> None:
+        """Have the batch's rows of ``tables`` replace all earlier ones once it commits."""
+        names = self.spark.createDataFrame([(t,) for t in tables], TABLES["resets"])
+        self.write("resets", names, batch_id, attempt)
 
     # -- commit log ------------------------------------------------------------
     def commits(self) -> DataFrame:
@@ -176,7 +217,13 @@ class Warehouse:
         commits = self.commits()
         if upto is not None:
             commits = commits.where(F.col("batch_id") <= upto)
-        return self.read_all(table).join(commits, ["batch_id", "attempt"], "left_semi")
+        rows = self.read_all(table)
+        if table in RESETTABLE and self.exists("resets"):
+            resets = self.stored("resets").where(F.col("table_name") == table)
+            since = resets.join(commits, ["batch_id", "attempt"], "left_semi").agg(F.max("batch_id")).first()[0]
+            if since is not None:
+                rows = rows.where(F.col("batch_id") >= since)
+        return rows.join(commits, ["batch_id", "attempt"], "left_semi")
 
     def key_high(self, table: str) -> int:
         """Largest surrogate key handed out for a table by committed batches."""
@@ -204,16 +251,26 @@ class Warehouse:
             return self.spark.createDataFrame([], self.schema(staging_table))
         return self.read(staging_table).where(F.col("batch_id") == last)
 
+    def staged_batches(self, staging_table: str) -> list[int]:
+        """Batches that a staging table holds on storage."""
+        path, fs = self._fs_path(self.path(staging_table))
+        names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+        return sorted(int(n.split("=")[1]) for n in names if n.startswith("batch_id="))
+
     def retire_staging(self) -> None:
-        """Drop staging partitions older than the processed generation, among those
-        this warehouse object wrote itself; earlier ones are already hidden by the views."""
+        """Leave only the last committed batch, and any not committed yet, in staging.
+
+        Earlier batches go whichever run staged them. What stays is copied aside first, so
+        that the table can be written anew; a table with nothing to retire is not touched.
+        """
         last = self.last_batch()
         if last is None:
             return
-        for table, batches in self._written_staging.items():
-            for b in sorted(batches):
-                if b < last:
-                    path, fs = self._fs_path(f"{self.path(table)}/batch_id={b}")
-                    if fs.exists(path):
-                        fs.delete(path, True)
-                    batches.discard(b)
+        for table in STAGED_FEEDS:
+            if not any(b < last for b in self.staged_batches(table)):
+                continue
+            aside = new_work_dir(self.spark, "staging-kept")
+            self.stored(table).where(F.col("batch_id") >= last).write.parquet(aside)
+            kept = self.spark.read.schema(self.schema(table)).parquet(aside)
+            kept.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+                "batch_id").parquet(self.path(table))
