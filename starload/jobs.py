@@ -475,13 +475,14 @@ def csv_delimited_read(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_typed_read(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed payment rows from the payment lines; refused lines go to a quarantine table."""
-    from starload.plans.warehouse import Warehouse as _W
+    from starload.model import PAYMENTS
+    from starload.plans.extract import classified_once
     from starload.sources import lines
 
-    raw = _lines(spark, tables_dir)
-    wh = _W(spark, new_work_dir(spark, "typed"))
-    wh.write("bad_lines", lines.bad_lines(raw), 1, wh.new_attempt())
-    return lines.typed_payments(raw)
+    classified = classified_once(_lines(spark, tables_dir))
+    wh = Warehouse(spark, new_work_dir(spark, "typed"))
+    wh.write("bad_lines", lines.bad_from(classified), 1, wh.new_attempt())
+    return lines.typed_from(classified, PAYMENTS)
 
 
 def field_count_check(spark: SparkSession, tables_dir: str) -> DataFrame:

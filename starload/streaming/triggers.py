@@ -8,11 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def has_rows(df: DataFrame) -> bool:
-    """True when a batch holds any row; an empty batch skips transform and load."""
-    return not df.isEmpty()
-
-
 def trigger_decisions(feeds: Sequence[DataFrame], first: str, last: str,
                       every_seconds: int) -> DataFrame:
     """Per trigger slot from ``first`` to ``last`` (inclusive, ISO instants): the rows of
