@@ -17,6 +17,7 @@ import tiktoken
 # How this kind of tokenizer splits a text before merging bytes
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_WORDS = 300_000
+KEPT_CHARS = 4_000_000  # of the kept words together, about 50 MB with their ids
 _OPEN_SPACE = re.compile(r" (?!\S)")
 
 
@@ -38,6 +39,7 @@ class Encoder:
         self.starts_word = np.zeros(self.bpe.n_vocab, bool)
         self.starts_word[[i for token, i in ranks.items() if token[:1] == b" "]] = True
         self.kept: dict[str, bytes] = {}
+        self.kept_chars = 0
 
     def plain(self, text: str) -> bytes:
         return np.array(self.bpe.encode(text, allowed_special="all"), "<u4").tobytes()
@@ -45,8 +47,9 @@ class Encoder:
     def _split(self, texts: list[str | None]) -> list[list[str] | None]:
         """Each text's words, all but the first of them kept with their ids; None for a text
         with a space that no visible character follows."""
-        if len(self.kept) > KEPT_WORDS:
+        if len(self.kept) > KEPT_WORDS or self.kept_chars > KEPT_CHARS:
             self.kept.clear()
+            self.kept_chars = 0
         split = [None if not t or _OPEN_SPACE.search(t) else t.split(" ") for t in texts]
         new = {w for words in split if words for w in words[1:] if w not in self.kept}
         if new:
@@ -54,6 +57,7 @@ class Encoder:
             ids = np.array(self.bpe.encode(" " + " ".join(order), allowed_special="all"), "<u4")
             cuts = [*(np.flatnonzero(self.starts_word[ids]) * 4).tolist(), len(ids) * 4]
             data = ids.tobytes()
+            self.kept_chars += sum(map(len, order))
             self.kept.update(zip(order, (data[a:b] for a, b in zip(cuts, cuts[1:])), strict=True))
         return split
 
