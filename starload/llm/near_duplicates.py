@@ -267,6 +267,10 @@ def one_of_each(docs: DataFrame, width: int = SHINGLE, percent: int = PERCENT) -
     a document without an id is kept only if its whole component has none. Texts without
     words link with nothing and stay.
     """
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        # every row has an id of its own, which is shorter than a key and sorts well
+        spare = near_duplicates(docs, width, percent).where("component_id <> doc_id").select("doc_id").distinct()
+        return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
     key = row_key(docs)
     told = near_duplicates(docs.select(key.alias("doc_id"), "text"), width, percent).select(
         F.col("doc_id").alias("key"), "component_id")
