@@ -56,6 +56,26 @@ def notification_lag_by_currency(spark: SparkSession, tables_dir: str) -> DataFr
     return reports.notification_lag_by_currency(loaded_star(spark, tables_dir))
 
 
+def dispute_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.dispute_vintages(loaded_star(spark, tables_dir))
+
+
+def payments_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments, customers and amounts at every level of period, gateway and method."""
+    from starload.plans import cube
+
+    wh = loaded_star(spark, tables_dir)
+    cube.update_cube(wh)
+    return cube.payments_cube(wh)
+
+
+def customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customers of both facts of a star that keeps them."""
+    from starload.plans.customers import customers
+
+    return customers(loaded_star(spark, tables_dir, customers=True))
+
+
 def debit_status_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.debit_status_by_month(loaded_star(spark, tables_dir))
 

@@ -35,8 +35,9 @@ from starload.model import (
 )
 from starload.operators.dimensions import existing_members, member_candidates, with_date_parts
 from starload.operators.facts import Lookups, chargeback_fact_rows, key_order, payment_fact_rows
-from starload.operators.keys import assign_member_keys, dense_keys
+from starload.operators.keys import assign_member_keys, dense_keys, max_key
 from starload.operators.quality import VIOLATIONS, cut_widths, flag, is_valid
+from starload.plans import customers as customer_dim
 from starload.plans.warehouse import AMOUNT, Warehouse
 from starload.session import new_work_dir
 
@@ -197,6 +198,7 @@ def load_batch(
     rules: Sequence[FeedSpec] = FEEDS,
     replaced: Sequence[str] = (),
     file_kind: str = "file",
+    customers: bool = False,
 ) -> BatchResult:
     """Load one batch of both feeds into the warehouse.
 
@@ -214,6 +216,8 @@ def load_batch(
     ``rules`` are the feeds' declarations that the rows are held to, the payments' first.
     ``replaced`` names tables whose earlier rows the batch's own replace, and ``file_kind`` the
     kind of the audit rows that count its rows per file.
+
+    ``customers`` starts a customer dimension in a new warehouse; every later load keeps it.
     """
     if on_violation not in ("fail", "quarantine"):
         raise ValueError(f"on_violation must be 'fail' or 'quarantine', not {on_violation!r}")
@@ -221,6 +225,10 @@ def load_batch(
         raise ValueError(f"key_mode must be 'lookup' or 'static', not {key_mode!r}")
     if wh.is_committed(batch_id):
         return BatchResult(batch_id, None, skipped=True)
+    if not wh.exists(customer_dim.TABLE) and customers:
+        if wh.last_batch() is not None:
+            raise ValueError("the warehouse holds facts without customers; start them with its first batch")
+        wh.create(customer_dim.TABLE)
     attempt = wh.new_attempt()
     scratch = new_work_dir(wh.spark, "batch")
     timer = _Timer()
@@ -285,11 +293,20 @@ def load_batch(
         dated_p = vp.where(F.col("payment_date").isNotNull())
         dated_c = vc.where(F.col("payment_date").isNotNull())
         bases = {spec.table: wh.key_high(spec.table) for spec in FACTS}
+        members = None
+        if wh.exists(customer_dim.TABLE):
+            part = customer_dim.batch_customers(wh, dated_p, dated_c, f"{scratch}/{customer_dim.TABLE}")
+            tables[customer_dim.TABLE] = _write_observed(wh, customer_dim.TABLE, part, batch_id, attempt, False)
+            members = wh.stored(customer_dim.TABLE).where((F.col("batch_id") == batch_id) & (F.col("attempt") == attempt))
 
         def load_fact(spec: FactSpec, rows: DataFrame) -> tuple[int, object]:
             staged_rows = tables[spec.feed.staging_table][0]
             if not staged_rows:
                 return 0, None
+            if members is None:
+                rows = rows.withColumn(customer_dim.KEY, F.lit(None).cast("long"))
+            else:
+                rows = customer_dim.with_customer_key(rows, members)
             keyed = dense_keys(rows, key_order(spec), spec.key, base=bases[spec.table],
                                partitions=key_partitions(wh.spark, staged_rows),
                                scratch=f"{scratch}/{spec.table}")
@@ -302,6 +319,8 @@ def load_batch(
                 FACT_CHARGEBACKS, chargeback_fact_rows(dated_c, lookups)),
         })
         key_high = {t: base + tables[t][0] for t, base in bases.items()}
+        if members is not None:
+            key_high[customer_dim.TABLE] = max(wh.key_high(customer_dim.TABLE), max_key(members, customer_dim.KEY))
 
     with timer.stage("audit"):
         audit_rows = [

@@ -59,8 +59,9 @@ AUDIT = struct(
 )
 
 
-def _with_lineage(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField("file_name", STRING)])
+def _as_stored(schema: T.StructType) -> T.StructType:
+    """A fact with its source file and, where the warehouse keeps customers, their key."""
+    return T.StructType([*schema.fields, T.StructField("file_name", STRING), T.StructField("id_customer", LONG)])
 
 
 def _with_violations(schema: T.StructType) -> T.StructType:
@@ -69,8 +70,8 @@ def _with_violations(schema: T.StructType) -> T.StructType:
 
 TABLES: dict[str, T.StructType] = {
     **STAR_TABLES,
-    FACT_PAYMENTS.table: _with_lineage(FACT_PAYMENTS.schema),
-    FACT_CHARGEBACKS.table: _with_lineage(FACT_CHARGEBACKS.schema),
+    FACT_PAYMENTS.table: _as_stored(FACT_PAYMENTS.schema),
+    FACT_CHARGEBACKS.table: _as_stored(FACT_CHARGEBACKS.schema),
     PAYMENTS.staging_table: _with_violations(staged_schema(PAYMENTS)),
     CHARGEBACKS.staging_table: _with_violations(staged_schema(CHARGEBACKS)),
     "quarantine": QUARANTINE,
@@ -80,6 +81,15 @@ TABLES: dict[str, T.StructType] = {
     "commit_log": struct(("committed_at", TS)),
     "resets": struct(("table_name", STRING)),
     "current_payments": struct(*((f.name, f.dataType) for f in staged_schema(PAYMENTS)), ("rows_seen", LONG)),
+    "customer_dim": struct(
+        ("id_customer", LONG), ("token_customer", STRING), ("first_date", T.DateType()),
+        ("last_date", T.DateType()), ("payments", LONG), ("chargebacks", LONG),
+    ),
+    "payments_cube": struct(
+        ("currency_code", STRING), ("period_level", STRING), ("anio", LONG), ("mes", LONG),
+        ("all_gateways", T.BooleanType()), ("gateway_code", STRING), ("all_methods", T.BooleanType()),
+        ("payment_method", STRING), ("payments", LONG), ("customers", LONG), ("amount_total", AMOUNT),
+    ),
     "daily_totals": struct(
         ("fecha", T.DateType()), ("currency_code", STRING), ("payments", LONG),
         ("amount_total", AMOUNT),
@@ -94,7 +104,7 @@ STAGED_FEEDS = {PAYMENTS.staging_table: PAYMENTS, CHARGEBACKS.staging_table: CHA
 # Tables of which a batch may hold a new version
 RESETTABLE = ("quarantine", "current_payments")
 # Tables whose small files can be merged: all that keep the rows of every batch
-MERGEABLE = (*STAR_TABLES, "quarantine", "rejects", "bad_lines", "load_audit", "commit_log")
+MERGEABLE = (*STAR_TABLES, "customer_dim", "quarantine", "rejects", "bad_lines", "load_audit", "commit_log")
 MERGES = struct(("table_name", STRING), ("merge_id", STRING), ("batch_id", LONG), ("attempt", STRING))
 
 BATCH_COLUMNS = (T.StructField("attempt", STRING), T.StructField("batch_id", LONG))
