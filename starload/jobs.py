@@ -614,6 +614,13 @@ def undeclared_feed_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stage_undeclared(Warehouse(spark, new_work_dir(spark, "undeclared")), _lines(spark, tables_dir))
 
 
+def merge_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The members of a loaded star and the codes that they have after variants are merged."""
+    from starload.plans.variants import merge_variants
+
+    return merge_variants(loaded_star(spark, tables_dir))
+
+
 def legacy_star_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The payments fact of an older warehouse without the rows that repeated dates caused."""
     from starload.operators import columns

@@ -9,7 +9,9 @@ one key per value). Keys can also be the literal code-list keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions import literal_key, sentinel_default
@@ -24,10 +26,11 @@ class Lookups:
 
     One key per value (the smallest where an existing warehouse holds several) is
     computed once and materialised; the result is counted, and when proven small
-    every lookup is broadcast, otherwise Spark chooses the join.
+    every lookup is broadcast, otherwise Spark chooses the join. Codes are looked up as they
+    are, or in the form that ``code_form`` gives them.
     """
 
-    def __init__(self, members: DataFrame):
+    def __init__(self, members: DataFrame, code_form: Callable[[Column], Column] | None = None):
         from starload.model import CODE_DIMENSIONS
         from starload.operators.joins import MAX_BROADCAST_ROWS
 
@@ -49,9 +52,10 @@ class Lookups:
             F.col("key").alias(DIM_DATE.key),
         ))
         self.codes = {}
+        self.code_form = code_form or (lambda code: code)
         for dim in CODE_DIMENSIONS:
             self.codes[dim.member] = ship(table.where(F.col("dimension") == dim.member).select(
-                F.col("code").alias(dim.value), F.col("key").alias(dim.key)
+                self.code_form(F.col("code")).alias(dim.value), F.col("key").alias(dim.key)
             ))
 
 
@@ -72,7 +76,7 @@ def _code_key(df: DataFrame, lookups: Lookups | None, dim: CodeDimension, src: s
     codes = lookups.codes[dim.member].select(
         F.col(dim.value).alias(tmp), F.col(dim.key).alias(f"{tmp}_key")
     )
-    joined = df.withColumn(tmp, F.col(src)).join(codes, tmp, "left")
+    joined = df.withColumn(tmp, lookups.code_form(F.col(src))).join(codes, tmp, "left")
     return joined.drop(tmp).withColumnRenamed(f"{tmp}_key", out)
 
 

@@ -38,6 +38,7 @@ from starload.operators.facts import Lookups, chargeback_fact_rows, key_order, p
 from starload.operators.keys import assign_member_keys, dense_keys, max_key
 from starload.operators.quality import VIOLATIONS, cut_widths, flag, is_valid
 from starload.plans import customers as customer_dim
+from starload.plans import variants
 from starload.plans.warehouse import AMOUNT, Warehouse
 from starload.session import new_work_dir
 
@@ -276,9 +277,15 @@ def load_batch(
     with timer.stage("load"):
         specs = {DIM_DATE.member: DIM_DATE, **{d.member: d for d in CODE_DIMENSIONS}}
         existing = existing_members({m: wh.read(d.table) for m, d in specs.items()})
+        found, code_form = member_candidates(vp, vc), None
+        if wh.exists(variants.TABLE) and not wh.read(variants.TABLE).isEmpty():
+            # spellings of one code share a member here, and keys of merged members stay taken
+            found, code_form = variants.one_per_spelling(wh, found, existing), variants.spelling
+            existing = existing.unionByName(
+                variants.replaced_keys(wh).select("dimension", "key"), allowMissingColumns=True)
         existing = existing.checkpoint(eager=True)
         new = assign_member_keys(
-            member_candidates(vp, vc), existing, {d.member: d.reserved for d in CODE_DIMENSIONS},
+            found, existing, {d.member: d.reserved for d in CODE_DIMENSIONS},
             scratch=f"{scratch}/members",
         ).checkpoint(eager=True)
         grown = {r.dimension for r in new.select("dimension").distinct().collect()}
@@ -288,7 +295,7 @@ def load_batch(
                 wh, dim.table, member_rows(new, dim), batch_id, attempt, False)
             for m in specs if m in grown
         })
-        lookups = Lookups(existing.unionByName(new))
+        lookups = Lookups(existing.unionByName(new), code_form)
 
         dated_p = vp.where(F.col("payment_date").isNotNull())
         dated_c = vc.where(F.col("payment_date").isNotNull())

@@ -85,6 +85,10 @@ TABLES: dict[str, T.StructType] = {
         ("id_customer", LONG), ("token_customer", STRING), ("first_date", T.DateType()),
         ("last_date", T.DateType()), ("payments", LONG), ("chargebacks", LONG),
     ),
+    "merged_codes": struct(
+        ("dimension", STRING), ("key", LONG), ("code", STRING), ("kept_code", STRING),
+        ("kept_key", LONG), ("fact_rows", LONG),
+    ),
     "payments_cube": struct(
         ("currency_code", STRING), ("period_level", STRING), ("anio", LONG), ("mes", LONG),
         ("all_gateways", T.BooleanType()), ("gateway_code", STRING), ("all_methods", T.BooleanType()),
@@ -102,7 +106,7 @@ TABLES: dict[str, T.StructType] = {
 STAGED_FEEDS = {PAYMENTS.staging_table: PAYMENTS, CHARGEBACKS.staging_table: CHARGEBACKS}
 
 # Tables of which a batch may hold a new version
-RESETTABLE = ("quarantine", "current_payments")
+RESETTABLE = (*STAR_TABLES, "quarantine", "current_payments", "payments_cube")
 # Tables whose small files can be merged: all that keep the rows of every batch
 MERGEABLE = (*STAR_TABLES, "customer_dim", "quarantine", "rejects", "bad_lines", "load_audit", "commit_log")
 MERGES = struct(("table_name", STRING), ("merge_id", STRING), ("batch_id", LONG), ("attempt", STRING))
@@ -255,8 +259,9 @@ class Warehouse:
         return self.read_all(staging_table).join(committed, "batch_id", "left_anti")
 
     def processed(self, staging_table: str) -> DataFrame:
-        """Staged rows of the last committed batch: the one processed generation kept."""
-        last = self.last_batch()
+        """Staged rows of the last committed load: the one processed generation kept."""
+        committed = set(self.committed_batches())
+        last = max((b for t in STAGED_FEEDS for b in self.staged_batches(t) if b in committed), default=None)
         if last is None:
             return self.spark.createDataFrame([], self.schema(staging_table))
         return self.read(staging_table).where(F.col("batch_id") == last)

@@ -61,4 +61,26 @@ SELECT token_customer, min(paid) AS first_date, max(paid) AS last_date,
 FROM (SELECT token_customer, paid, true AS p FROM fp UNION ALL SELECT token_customer, paid, false FROM fc)
 WHERE token_customer IS NOT NULL GROUP BY 1"""
 
-BY_QUERY = {"dispute_vintages": DISPUTE_VINTAGES, "payments_cube": PAYMENTS_CUBE}
+
+def _known(dimension: str, codes: str) -> str:
+    return f"SELECT '{dimension}' AS d, unnest(string_split('{codes}', ' ')) AS k"
+
+
+MERGED_CODES = f"""
+WITH {_FACTS},
+known AS ({_known('divisa', 'BRL UYP ARS')}
+  UNION ALL {_known('gateway', 'SLOPE_PROVIDER SPREEDLY_PAYU SPREEDLY_ADYEN WOMPI ADYEN KALA GOD-PAY WALLET PAYMENT')}
+  UNION ALL {_known('metodopago', 'ADJUSTMENT TRANSFER TRANSFER_LINK CREDIT BONO CASH REFUND SMART_LINK CREDIT_CARD '
+                    'BOLETO_BANCARIO LENDING ANNULMENT')}),
+held AS (SELECT 'divisa' AS d, currency_code AS code FROM fp UNION ALL SELECT 'divisa', currency_code FROM fc
+  UNION ALL SELECT 'gateway', gateway_code FROM fp UNION ALL SELECT 'metodopago', payment_method FROM fp),
+members AS (SELECT 'divisa' AS d, c AS code FROM currencies UNION SELECT 'gateway', gateway_code FROM vp
+  UNION SELECT 'metodopago', payment_method FROM vp),
+spelled AS (SELECT *, translate(trim(code, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS s
+            FROM members WHERE code IS NOT NULL)
+SELECT d AS dimension, code,
+       coalesce((SELECT k FROM known WHERE known.d = m.d AND k = m.s), min(code) OVER (PARTITION BY d, s)) AS kept_code,
+       (SELECT count(*) FROM held WHERE held.d = m.d AND held.code = m.code) AS fact_rows
+FROM spelled m"""
+
+BY_QUERY = {"merge_code_variants": MERGED_CODES, "dispute_vintages": DISPUTE_VINTAGES, "payments_cube": PAYMENTS_CUBE}
