@@ -9,6 +9,7 @@ from starload import jobs
 from starload.model import NULL_TOKENS
 from starload.operators.keys import dense_keys
 from starload.plans import feed_reports
+from starload.session import new_work_dir
 from starload.sources import lines as L
 from starload.sources.feeds import read_feeds
 from tests.conftest import data_dir
@@ -125,3 +126,13 @@ def test_dense_fact_keys_are_dense_per_batch_order(spark, small):
 def test_resent_files_compare_whole_bags(spark, small):
     out = jobs.resent_file_report(spark, small).collect()
     assert all(r.arrivals > 1 for r in out)
+
+
+def test_dense_keys_write_only_the_columns_kept(spark):
+    scratch = new_work_dir(spark, "kept-columns")
+    df = spark.range(50).select("id", F.repeat(F.lit("wide"), 20).alias("text"))
+    keyed = dense_keys(df, ["id", "text"], "k", scratch=scratch, keep=["id"])
+    assert keyed.columns == ["id", "k"]
+    assert [tuple(r) for r in keyed.orderBy("k").collect()] == [(i, i + 1) for i in range(50)]
+    written = spark.read.parquet(scratch).columns
+    assert "text" not in written and "_dk_h1" not in written
