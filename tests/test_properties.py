@@ -6,7 +6,7 @@ import io
 from pyspark.sql import functions as F
 
 from starload import jobs
-from starload.model import NULL_TOKENS
+from starload.model import NULL_TOKENS, PAYMENTS
 from starload.operators.keys import dense_keys
 from starload.plans import feed_reports
 from starload.session import new_work_dir
@@ -136,3 +136,13 @@ def test_dense_keys_write_only_the_columns_kept(spark):
     assert [tuple(r) for r in keyed.orderBy("k").collect()] == [(i, i + 1) for i in range(50)]
     written = spark.read.parquet(scratch).columns
     assert "text" not in written and "_dk_h1" not in written
+
+
+def test_repeated_ids_compare_whole_rows_of_repeated_ids_only(spark):
+    rows = [(1, "BRL", 1.0), (2, "BRL", 1.0), (2, "BRL", 2.0), (3, None, 1.0), (3, None, 1.0),
+            (None, "ARS", 1.0), (None, None, 1.0)]
+    df = spark.createDataFrame(rows, "payment_id long, currency_code string, amount double")
+    df = df.withColumns({c: F.lit(None).cast(t) for c, t in PAYMENTS.columns if c not in df.columns})
+    out = feed_reports.repeated_id_versions(df.withColumn("arrived_at", F.timestamp_seconds(F.lit(0))))
+    assert {(r.payment_id, r.versions, r.row_count) for r in out.collect()} == {(2, 2, 2), (None, 2, 2)}
+    assert "LeftSemi" in out._jdf.queryExecution().optimizedPlan().toString()
