@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.joins import maybe_broadcast
 from starload.plans.reports import decoded_payments
-from starload.plans.star import amount_decimal, as_amount
+from starload.plans.star import amount_decimal, as_amount, key_partitions
 from starload.plans.warehouse import Warehouse
 
 TABLE = "payments_cube"
@@ -25,28 +25,44 @@ LEVELS = [[*period, *gateway, *method]
           for period, gateway, method in product(PERIODS, [[], ["gateway_code"]], [[], ["payment_method"]])]
 
 
-def _totalled(c: str) -> Column:
-    """Whether a level totals over a column; a null code is a group of its own."""
-    return F.grouping(c) == 1
+def _level(kept: list[str]) -> Column:
+    """A row's group at a level that tells the columns ``kept`` apart and totals over the others.
+    A null code is a group of its own: the flags tell it from a total."""
+    period = "month" if "mes" in kept else "year" if "anio" in kept else "all"
+    value = {c: F.col(c) if c in kept else F.lit(None) for c in ("anio", "mes", "gateway_code", "payment_method")}
+    return F.struct(
+        F.lit(period).alias("period_level"), value["anio"].cast("long").alias("anio"),
+        value["mes"].cast("long").alias("mes"), F.lit("gateway_code" not in kept).alias("all_gateways"),
+        value["gateway_code"].cast("string").alias("gateway_code"),
+        F.lit("payment_method" not in kept).alias("all_methods"),
+        value["payment_method"].cast("string").alias("payment_method"))
 
 
-def cube_part(new: DataFrame, seen: DataFrame) -> DataFrame:
+# Rows per task when customers are counted: each counts once at every level
+ROWS_PER_TASK = 250_000
+
+
+def cube_part(new: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """What the rows ``new`` add to a cube that holds the rows ``seen``.
 
-    Both are decoded payments. Rows are first reduced to one per group and customer, then
-    counted, so neither a large group nor a frequent customer lands in one task."""
-    tokens = new.select("token_customer").where(F.col("token_customer").isNotNull()).distinct()
+    Both are decoded payments. Rows are first reduced to one per customer and smallest group,
+    so neither a large group nor a frequent customer fills a task. A customer's rows are then
+    brought together once, and all levels are counted where they are."""
     columns = ["currency_code", "anio", "mes", "gateway_code", "payment_method", "token_customer"]
     rows = new.select(*columns, amount_decimal().alias("amount"), F.lit(True).alias("is_new"))
-    known = seen.join(maybe_broadcast(tokens), "token_customer", "left_semi").select(*columns).distinct()
-    rows = rows.unionByName(known.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
-    always = [F.col("currency_code"), F.col("token_customer")]
-    per_customer = rows.groupingSets(
-        [[*always, *(F.col(c) for c in level)] for level in LEVELS], *(F.col(c) for c in columns)
-    ).agg(
-        F.when(_totalled("anio"), "all").when(_totalled("mes"), "year").otherwise("month").alias("period_level"),
-        _totalled("gateway_code").alias("all_gateways"), _totalled("payment_method").alias("all_methods"),
+    if seen is not None:
+        tokens = new.select("token_customer").where(F.col("token_customer").isNotNull()).distinct()
+        known = seen.join(maybe_broadcast(tokens), "token_customer", "left_semi").select(*columns).distinct()
+        rows = rows.unionByName(known.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+    smallest = rows.groupBy(*columns).agg(
         F.count_if("is_new").alias("payments"), F.sum("amount").alias("amount"), F.every("is_new").alias("first_seen"))
+    customer = ["currency_code", "token_customer"]
+    tasks = key_partitions(new.sparkSession, rows.count(), ROWS_PER_TASK)
+    # the groups below hold these two columns, so the rows do not move again
+    by_level = smallest.repartition(tasks, *customer).select(
+        *customer, "payments", "amount", "first_seen", F.inline(F.array(*map(_level, LEVELS))))
+    per_customer = by_level.groupBy(*GROUP, "token_customer").agg(
+        F.sum("payments").alias("payments"), F.sum("amount").alias("amount"), F.every("first_seen").alias("first_seen"))
     return per_customer.groupBy(*GROUP).agg(
         F.sum("payments").alias("payments"),
         F.count_if(F.col("first_seen") & F.col("token_customer").isNotNull()).alias("customers"),
@@ -64,8 +80,11 @@ def update_cube(wh: Warehouse) -> None:
     if last is None or done is not None and last.batch_id <= done:
         return
     payments = decoded_payments(wh)
-    is_new = F.lit(True) if done is None else F.col("batch_id") > done
-    wh.write(TABLE, cube_part(payments.where(is_new), payments.where(~is_new)), last.batch_id, last.attempt)
+    if done is None:
+        part = cube_part(payments)
+    else:
+        part = cube_part(payments.where(F.col("batch_id") > done), payments.where(F.col("batch_id") <= done))
+    wh.write(TABLE, part, last.batch_id, last.attempt)
 
 
 def payments_cube(wh: Warehouse) -> DataFrame:

@@ -73,3 +73,17 @@ def test_compaction_keeps_customers(loaded):
     before = sorted(map(str, customers(wh).collect()))
     compact(wh)
     assert sorted(map(str, customers(Warehouse(wh.spark, wh.root)).collect())) == before
+
+
+def test_cube_moves_each_row_once_for_all_levels(spark):
+    columns = "currency_code string, anio long, mes long, gateway_code string, payment_method string, " \
+              "token_customer string, amount double"
+    rows = [("BRL", 2021, m, None, "CARD", t, 1.5) for m in (1, 2) for t in ("a", "b", None)]
+    part = cube.cube_part(spark.createDataFrame(rows, columns))
+    total = part.where("period_level = 'all' and all_gateways and all_methods").first()
+    assert (total.payments, total.customers, str(total.amount_total)) == (6, 2, "9.00")
+    assert part.where("period_level = 'month' and not all_gateways and gateway_code is null").count() == 4
+    # each row stands for a customer until the last shuffle; no shuffle carries a row per level and customer
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "token_customer" in line]
+    assert len(moved) == 2 and not any("period_level" in line for line in moved)
