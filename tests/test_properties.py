@@ -146,3 +146,12 @@ def test_repeated_ids_compare_whole_rows_of_repeated_ids_only(spark):
     out = feed_reports.repeated_id_versions(df.withColumn("arrived_at", F.timestamp_seconds(F.lit(0))))
     assert {(r.payment_id, r.versions, r.row_count) for r in out.collect()} == {(2, 2, 2), (None, 2, 2)}
     assert "LeftSemi" in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_resent_report_compares_rows_of_resent_files_only(spark):
+    rows = [("a.csv", 1, 1), ("a.csv", 2, 1), ("b.csv", 1, 1), ("b.csv", 1, 1), ("b.csv", 2, 1), ("c.csv", 1, 1)]
+    df = spark.createDataFrame(rows, "file_name string, at long, payment_id long").withColumn(
+        "arrived_at", F.timestamp_seconds("at")).drop("at")
+    out = feed_reports._resent(df, "payments", "file_name", ["payment_id"])
+    assert {(r.name, r.arrivals, r.same_content) for r in out.collect()} == {("a.csv", 2, True), ("b.csv", 2, False)}
+    assert "LeftSemi" in out._jdf.queryExecution().optimizedPlan().toString()
