@@ -155,3 +155,10 @@ def test_resent_report_compares_rows_of_resent_files_only(spark):
     out = feed_reports._resent(df, "payments", "file_name", ["payment_id"])
     assert {(r.name, r.arrivals, r.same_content) for r in out.collect()} == {("a.csv", 2, True), ("b.csv", 2, False)}
     assert "LeftSemi" in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_numbering_moves_rows_without_their_hashes(spark):
+    from starload.operators.keys import _in_key_order
+
+    plan = _in_key_order(spark.range(9), ["id"], 2, False)._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS _dk_h1" in plan and "AS _dk_h1" not in plan[plan.index("RepartitionByExpression"):]
