@@ -221,3 +221,9 @@ def test_repair_keeps_genuine_repeats_and_runs_twice(spark):
     assert sorted(r.id_tiempo for r in left.collect()) == [4, 5, 6, 8]
     again = legacy.repair_star(got, left, new_work_dir(spark, "repair"))
     assert sorted(map(tuple, again.collect())) == want
+
+
+def test_tables_are_stored_compactly(spark):
+    wh = Warehouse(spark, new_work_dir(spark, "stored"))
+    wh.write_commit(1, wh.new_attempt())
+    assert all(".zstd." in f for f in wh.stored("commit_log").inputFiles())
