@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starload.functions import cut_to_width, parse_int_date
 from starload.model import LINEAGE, PAYMENTS
 from starload.operators.quality import flag, is_valid
+from starload.plans.feed_reports import repeated_ids
 from starload.plans.star import _commit, amount_decimal, as_amount
 from starload.plans.warehouse import Warehouse
 
@@ -25,22 +26,32 @@ COLUMNS = [*PAYMENTS.column_names, *(c for c, _ in LINEAGE)]
 ORDER = ["arrived_at", *(c for c in COLUMNS if c not in (PAYMENTS.id_column, "arrived_at"))]
 
 
-def _latest(rows: DataFrame, rows_seen: Column, *by: str) -> DataFrame:
+def _alone_and_repeated(rows: DataFrame, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose payment id is not among the repeated ones, and those whose id is. Most
+    payments are sent once: their rows need no comparison, and so need not be moved."""
+    same = F.col(PAYMENTS.id_column).eqNullSafe(F.col("_id"))
+    return rows.join(repeated, same, "left_anti"), rows.join(repeated, same, "left_semi")
+
+
+def _latest(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     """The greatest row of each payment, and rows seen. Parts of an id are merged within each
     task first, so an id that fills much of a feed does not land in one task."""
-    keys = [PAYMENTS.id_column, *by]
-    return rows.groupBy(*keys).agg(F.max(F.struct(*ORDER)).alias("row"), rows_seen.alias("rows_seen")).select(
-        PAYMENTS.id_column, *(F.col("row")[c].alias(c) for c in COLUMNS[1:]), "rows_seen")
+    alone, several = _alone_and_repeated(rows.select(*COLUMNS, "rows_seen"), repeated)
+    return alone.unionByName(several.groupBy(PAYMENTS.id_column).agg(
+        F.max(F.struct(*ORDER)).alias("row"), F.sum("rows_seen").alias("rows_seen")).select(
+        PAYMENTS.id_column, *(F.col("row")[c].alias(c) for c in COLUMNS[1:]), "rows_seen"))
 
 
 def latest_rows(payments: DataFrame) -> DataFrame:
     """The current row of every payment among the valid rows given."""
-    return _latest(flag(payments, PAYMENTS).where(is_valid()), F.count(F.lit(1)))
+    valid = flag(payments, PAYMENTS).where(is_valid())
+    return _latest(valid.withColumn("rows_seen", F.lit(1).cast("long")), repeated_ids(payments))
 
 
 def current_payments(wh: Warehouse) -> DataFrame:
     """One row per payment id over all committed batches, with the number of rows seen."""
-    return _latest(wh.read(TABLE), F.sum("rows_seen"))
+    rows = wh.read(TABLE)
+    return _latest(rows, repeated_ids(rows))
 
 
 def update_current(wh: Warehouse, payments: DataFrame, batch_id: int, fold_after: int = FOLD_AFTER) -> None:
@@ -52,7 +63,8 @@ def update_current(wh: Warehouse, payments: DataFrame, batch_id: int, fold_after
     parts = wh.read(TABLE).select("batch_id").distinct().count()
     if parts >= fold_after:
         # at least half of the parts are new since the last time, so this stays cheap on average
-        rows = _latest(wh.read(TABLE).select(*COLUMNS, "rows_seen").unionByName(rows), F.sum("rows_seen"))
+        rows = wh.read(TABLE).select(*COLUMNS, "rows_seen").unionByName(rows)
+        rows = _latest(rows, repeated_ids(rows))
         wh.reset([TABLE], batch_id, attempt)
     wh.write(TABLE, rows, batch_id, attempt)
     files = wh.spark.createDataFrame([], "kind string, feed string, name string")

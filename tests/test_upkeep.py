@@ -227,3 +227,8 @@ def test_tables_are_stored_compactly(spark):
     wh = Warehouse(spark, new_work_dir(spark, "stored"))
     wh.write_commit(1, wh.new_attempt())
     assert all(".zstd." in f for f in wh.stored("commit_log").inputFiles())
+
+
+def test_payments_sent_once_are_not_moved(spark, small):
+    rows = current.latest_rows(read_feeds(spark, small)[0])
+    assert "LeftAnti" in rows._jdf.queryExecution().optimizedPlan().toString()
