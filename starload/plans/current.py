@@ -85,12 +85,15 @@ def restated_month_totals(payments: DataFrame) -> DataFrame:
     and one pass over the payments gives both totals.
     """
     valid = flag(payments, PAYMENTS).where(is_valid())
+    alone, several = _alone_and_repeated(valid, repeated_ids(payments))
     # of the rows that arrive at one instant only the greatest is ever current
-    versions = valid.groupBy(PAYMENTS.id_column, "arrived_at").agg(F.max(F.struct(*ORDER)).alias("row"))
+    versions = several.groupBy(PAYMENTS.id_column, "arrived_at").agg(F.max(F.struct(*ORDER)).alias("row"))
     following = F.lead("arrived_at").over(Window.partitionBy(PAYMENTS.id_column).orderBy("arrived_at"))
-    date = parse_int_date(F.col("row.payment_date"))
-    rows = versions.select("arrived_at", following.alias("following"), date.alias("fecha"), "row.amount",
-                           cut_to_width(F.col("row.currency_code"), PAYMENTS.widths["currency_code"]).alias("currency_code"))
+    values = ["payment_date", "amount", "currency_code"]
+    versions = versions.select("arrived_at", following.alias("following"), *(f"row.{c}" for c in values)).unionByName(
+        alone.select("arrived_at", F.lit(None).cast("timestamp").alias("following"), *values))
+    rows = versions.select("arrived_at", "following", parse_int_date("payment_date").alias("fecha"), "amount",
+                           cut_to_width("currency_code", PAYMENTS.widths["currency_code"]).alias("currency_code"))
     close = close_of_month(F.col("fecha"))
     sets = rows.where(F.col("fecha").isNotNull()).select(
         F.year("fecha").cast("long").alias("anio"), F.month("fecha").cast("long").alias("mes"), "currency_code",

@@ -232,3 +232,8 @@ def test_tables_are_stored_compactly(spark):
 def test_payments_sent_once_are_not_moved(spark, small):
     rows = current.latest_rows(read_feeds(spark, small)[0])
     assert "LeftAnti" in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_month_totals_compare_only_payments_sent_again(spark, small):
+    totals = current.restated_month_totals(read_feeds(spark, small)[0])
+    assert "LeftAnti" in totals._jdf.queryExecution().optimizedPlan().toString()
