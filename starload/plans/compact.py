@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.model import FACTS, STAR_TABLES
-from starload.plans.star import amount_sum
+from starload.plans.star import amount_sum, together
 from starload.plans.warehouse import MERGEABLE, MERGES, Warehouse
 
 FILE_BYTES = 128 << 20
@@ -51,30 +51,31 @@ def compact(wh: Warehouse, tables: tuple[str, ...] = MERGEABLE, file_bytes: int
     Run between loads, like any writer. If it stops before its record is written, the copies
     are never read; if it stops after, the next run drops the small files that are left.
     """
-    merge_id, held = uuid.uuid4().hex, None
-    commits = wh.commits()
-    for table in tables:
-        if not wh.exists(table):
-            continue
+    merge_id = uuid.uuid4().hex
+    commits = wh.commits_now()
+
+    def merge(table: str) -> bool:
         rows = wh.stored(table).join(commits, BATCH, "left_semi")
         if wh.exists("merges"):
             rows = rows.join(wh.merges().where(F.col("table_name") == table), BATCH, "left_anti")
         if rows.isEmpty():
-            continue
+            return False
         path, fs = wh._fs_path(wh.path(table))
         files = 1 + fs.getContentSummary(path).getLength() // file_bytes
         rows.select(*wh.schema(table).fieldNames()).coalesce(int(files)).write.parquet(
             f"{wh.merged_path(table)}/merge_id={merge_id}")
-        part = commits.select(F.lit(table).alias("table_name"), F.lit(merge_id).alias("merge_id"), *BATCH)
-        held = part if held is None else held.unionByName(part)
-    if held is None:
+        return True
+
+    there = [table for table in tables if wh.exists(table)]
+    copied = [table for table, some in together({t: lambda t=t: merge(t) for t in there}).items() if some]
+    if not copied:
         return
+    names = wh.spark.createDataFrame([(t, merge_id) for t in copied], "table_name string, merge_id string")
+    held = names.crossJoin(commits)
     if wh.exists("merges"):
         held = held.join(wh.merges(), ["table_name", *BATCH], "left_anti")
     held.select(*MERGES.fieldNames()).coalesce(1).write.mode("append").parquet(wh.path("merges"))
-    for table in tables:
-        if wh.exists(table):
-            _drop_merged(wh, table)
+    together({t: lambda t=t: _drop_merged(wh, t) for t in there})
 
 
 def rows_by_batch(wh: Warehouse) -> DataFrame:

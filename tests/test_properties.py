@@ -162,3 +162,39 @@ def test_numbering_moves_rows_without_their_hashes(spark):
 
     plan = _in_key_order(spark.range(9), ["id"], 2, False)._jdf.queryExecution().optimizedPlan().toString()
     assert "AS _dk_h1" in plan and "AS _dk_h1" not in plan[plan.index("RepartitionByExpression"):]
+
+
+def test_counted_ranges_give_the_same_keys_without_a_copy(spark):
+    few_ids = F.when(F.col("id") % 5 > 0, F.lit(7)).otherwise(F.col("id"))
+    for a, copied in ((F.when(F.col("id") % 97 > 0, F.col("id") * 3 % 1000 - 50), False), (few_ids, True)):
+        df = spark.range(5000).select(a.alias("a"), (F.col("id") % 11).cast("string").alias("b")).checkpoint()
+        scratch = new_work_dir(spark, "counted")
+        one, four = ([tuple(r) for r in dense_keys(df, ["a", "b"], "k", base=3, partitions=n, scratch=scratch,
+                                                   ids=df.select("a")).orderBy("k").collect()] for n in (1, 4))
+        assert one == four and [r[2] for r in four] == list(range(4, 5004))
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(scratch)
+        assert path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path) == copied
+
+
+def test_a_few_batches_are_read_from_the_feed_itself(spark):
+    from starload.plans.stages import in_batches
+
+    path = new_work_dir(spark, "feed")
+    spark.range(60).write.parquet(path)
+    feed = spark.read.parquet(path)
+    for n, own_files in ((3, True), (12, False)):
+        found = {b: (sorted(r.id for r in rows.collect()), rows.inputFiles())
+                 for b, (rows,) in in_batches([feed], F.col("id") % n)}
+        assert {b: ids for b, (ids, _) in found.items()} == {b: list(range(b, 60, n)) for b in range(n)}
+        assert all((set(files) <= set(feed.inputFiles())) == own_files for _, files in found.values())
+
+
+def test_every_rule_holds_for_every_day(spark):
+    from starload.operators.quality import VIOLATIONS, flag
+
+    days = [20210228, 20210229, 20200229, 20210431, 20210430, 20211231, 20211301, 20210001, 20210100, 20210132,
+            2021010, 210101010, -20210101, 0, None]
+    df = spark.createDataFrame([(d, "Y", "Y") for d in days], "payment_date long, is_credit string, is_debit string")
+    df = df.withColumns({c: F.lit(None).cast(t) for c, t in PAYMENTS.columns if c not in df.columns})
+    wrong = {r.payment_date for r in flag(df, PAYMENTS).collect() if r[VIOLATIONS]}
+    assert wrong == set(days) - {20210228, 20200229, 20210430, 20211231, None}
