@@ -135,3 +135,15 @@ def test_a_total_that_does_not_fit_is_an_error(spark):
     with pytest.raises(Exception, match="does not fit"):
         big.agg(amount_sum()).collect()
     assert big.limit(0).agg(amount_sum()).first()[0] is None
+
+
+def test_counts_per_file_do_not_read_the_lines_again(spark):
+    path = new_work_dir(spark, "raw-lines")
+    rows = [("payments/a.csv", 1, "1;BRL"), ("payments/b.csv", 1, ""), ("other/c.csv", 1, "x")]
+    spark.createDataFrame(rows, "path string, line_no long, line string").withColumn(
+        "arrived_at", F.timestamp_seconds(F.lit(0))).write.parquet(path)
+    raw = spark.read.parquet(path)
+    status = extract(Warehouse(spark, new_work_dir(spark, "counts-per-file")), raw, 1)
+    assert {(r.path, r.feed, r.rows_staged, r.rows_bad) for r in status.collect()} == {
+        ("payments/a.csv", "payments", 0, 1), ("payments/b.csv", "payments", 0, 0)}
+    assert not set(status.inputFiles()) & set(raw.inputFiles())
